@@ -529,3 +529,51 @@ def approx_distinct_companies(spark, d):
 
 def salary_quantiles(spark, d):
     return analytics.salary_quantiles(_facts(spark, d))
+
+
+# ---------------------------------------------------------------- graphs
+
+def company_entity_resolution(spark, d):
+    from jobstar.plans import graphs
+    return graphs.company_entity_resolution(_facts(spark, d), _t(spark, d, "companies"))
+
+
+def duplicate_posting_clusters(spark, d):
+    from jobstar.plans import graphs
+    return graphs.duplicate_posting_clusters(_facts(spark, d))
+
+
+def skill_rank(spark, d):
+    from jobstar.plans import graphs
+    return graphs.skill_rank(_facts(spark, d))
+
+
+# ---------------------------------------------------------------- models
+
+def relocation_classifier(spark, d):
+    """Relocation scores of held-out offset-API postings."""
+    from jobstar.plans import models
+    staged = _landing_staged(spark, d)
+    return models.relocation_classifier(prov.landing_vacancies(staged), staged)
+
+
+def salary_estimator(spark, d):
+    """Predicted lower salary bounds of held-out offset-API postings."""
+    from jobstar.plans import models
+    return models.salary_estimator(_landing_staged(spark, d))
+
+
+def skill_suggestion(spark, d, k: int = 3):
+    """Suggested skills for postings without tags.
+
+    Postings are the stored fact plus the new postings of the yearly ads and of the
+    paged API (neither source carries tags).  Tagged postings of every provider are
+    the training data.
+    """
+    from jobstar.plans import models
+    facts = _facts(spark, d).select("id", "title", "tags")
+    extra = (prov.jobtech_vacancies(json_paths_stage(spark, d)).select("id", "title", "tags")
+             .unionByName(prov.github_vacancies(_github_staged(spark, d)).select("id", "title", "tags")))
+    pool = facts.unionByName(keyops.new_rows_anti_join(extra, facts, "id").rows)
+    has_tags = F.size(fx.skills_of(F.col("tags"))) > 0
+    return models.skill_suggestion(pool.where(has_tags), pool.where(~has_tags), k)
