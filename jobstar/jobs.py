@@ -577,3 +577,11 @@ def skill_suggestion(spark, d, k: int = 3):
     pool = facts.unionByName(keyops.new_rows_anti_join(extra, facts, "id").rows)
     has_tags = F.size(fx.skills_of(F.col("tags"))) > 0
     return models.skill_suggestion(pool.where(has_tags), pool.where(~has_tags), k)
+
+
+def near_duplicate_descriptions(spark, d):
+    """Pairs of yearly ad lines whose descriptions are nearly the same text."""
+    from jobstar.plans import similarity
+    lines = json_paths_stage(spark, d).select("line_id", "job_description")
+    pairs = similarity.near_duplicates(lines, "line_id", "job_description")
+    return pairs.select(F.col("id_a").alias("line_id_a"), F.col("id_b").alias("line_id_b"), "similarity")
