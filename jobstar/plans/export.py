@@ -75,11 +75,15 @@ def export_documents(facts: DataFrame, companies: DataFrame, first_day: dt.date,
     return read_export(spark, out_dir, first_day, last_day)
 
 
-def read_export(spark, out_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+def read_export(spark, out_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+    """Read exported documents back, optionally only some days."""
     from pyspark.sql import types as T
     from jobstar.schemas import FACT_SCHEMA
     fields = [T.StructField("objectID", T.StringType())] + list(FACT_SCHEMA.fields[1:]) + \
              [T.StructField(c, T.StringType()) for c in CHILD_COLUMNS] + [T.StructField("export_day", T.DateType())]
     docs = spark.read.schema(T.StructType(fields)).option("timestampNTZFormat", NTZ_JSON_FORMAT).json(out_dir)
-    docs = docs.where((F.col("export_day") >= F.lit(first_day)) & (F.col("export_day") <= F.lit(last_day)))
+    if first_day is not None:
+        docs = docs.where(F.col("export_day") >= F.lit(first_day))
+    if last_day is not None:
+        docs = docs.where(F.col("export_day") <= F.lit(last_day))
     return docs.select("export_day", *DOCUMENT_COLUMNS)

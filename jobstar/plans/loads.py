@@ -34,7 +34,7 @@ def _gate(checks):
     gate(row_counts(checks))
 
 
-def _append_new_facts(wh: Warehouse, fact_rows: DataFrame, result: LoadResult, extra_filter=None) -> DataFrame:
+def append_new_facts(wh: Warehouse, fact_rows: DataFrame, result: LoadResult, extra_filter=None) -> DataFrame:
     """First row per id by the ordering columns, minus stored ids, staged then appended."""
     order = prov.order_columns(fact_rows)
     null_ids = fact_rows.where(F.col("id").isNull())
@@ -70,7 +70,7 @@ def load_dice(wh: Warehouse, records: DataFrame, budget: int = csv_records.DEFAU
     candidates = new_rows_anti_join(candidates, facts.where(F.col("provider_id") == DICE), "page_url",
                                     "remote_id_on_provider").rows
     start = prov.stored_dice_max(facts)
-    _append_new_facts(wh, prov.dice_fact_rows(candidates, start), result)
+    append_new_facts(wh, prov.dice_fact_rows(candidates, start), result)
     if gates:
         _gate([("companies", wh.companies(), None), ("tags", wh.tags(), None),
                (f"job_vacancies:{DICE}", wh.provider_facts(DICE), None)])
@@ -90,7 +90,7 @@ def load_jobtech(wh: Warehouse, lines: DataFrame, years=None, gates: bool = True
     result.set_aside["null_published_at"] = staged.where(F.col("published_at").isNull()).count()
     result.inserted["companies"] = wh.append_companies(
         dims.companies_distinct(staged, "agency_name", wh.companies(), rank_col="file_year"))
-    _append_new_facts(wh, prov.jobtech_fact_rows(staged), result)
+    append_new_facts(wh, prov.jobtech_fact_rows(staged), result)
     if gates:
         _gate([("companies", wh.companies(), None), (f"job_vacancies:{JOBTECH}", wh.provider_facts(JOBTECH), None)])
     return result
@@ -105,7 +105,7 @@ def load_github(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) -> L
         _gate([("staging_github_jobs", staged, None)])
     result.inserted["companies"] = wh.append_companies(
         dims.companies_representative(staged, "company", wh.companies(), url_col="company_url"))
-    _append_new_facts(wh, prov.github_fact_rows(staged), result)
+    append_new_facts(wh, prov.github_fact_rows(staged), result)
     if gates:
         _gate([("companies", wh.companies(), None), (f"job_vacancies:{GITHUB}", wh.provider_facts(GITHUB), None)])
     return result
@@ -119,7 +119,7 @@ def load_landing(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) ->
     if gates:
         _gate([("staging_landing_jobs", staged, None)])
     result.inserted["tags"] = wh.append_tags(dims.tags_unnested(staged, wh.tags()))
-    _append_new_facts(wh, prov.landing_fact_rows(staged), result)
+    append_new_facts(wh, prov.landing_fact_rows(staged), result)
     if gates:
         _gate([("tags", wh.tags(), None), (f"job_vacancies:{LANDING}", wh.provider_facts(LANDING), None)])
     return result
@@ -137,7 +137,7 @@ def load_stackoverflow(wh: Warehouse, landed_feeds: DataFrame, gates: bool = Tru
     result.inserted["companies"] = wh.append_companies(
         dims.companies_representative(staged, "company_name", wh.companies()))
     result.inserted["tags"] = wh.append_tags(dims.tags_unnested(staged, wh.tags()))
-    _append_new_facts(wh, fact_rows, result)
+    append_new_facts(wh, fact_rows, result)
     if gates:
         _gate([("companies", wh.companies(), None), ("tags", wh.tags(), None),
                (f"job_vacancies:{FEED}", wh.provider_facts(FEED), None)])
@@ -174,5 +174,5 @@ def load_angel(wh: Warehouse, snapshots: DataFrame, run_ts) -> LoadResult:
     complete = listings.where("complete")
     result.inserted["companies"] = wh.append_companies(dims.companies_from_html(companies, wh.companies()))
     result.inserted["tags"] = wh.append_tags(dims.tags_from_dot_text(complete, wh.tags()))
-    _append_new_facts(wh, prov.angel_fact_rows(complete, run_ts), result)
+    append_new_facts(wh, prov.angel_fact_rows(complete, run_ts), result)
     return result
