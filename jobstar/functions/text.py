@@ -130,3 +130,9 @@ def skills_of(tags: Column) -> Column:
     """Distinct skills of a comma-joined tag list: split, strip, lower-case, no empties."""
     parts = F.transform(F.split(F.coalesce(tags, F.lit("")), ",", -1), lambda t: F.lower(strip_unicode(t)))
     return F.array_distinct(F.filter(parts, lambda t: t != ""))
+
+
+def slug_sql(expr: str) -> str:
+    """The company slug as a DuckDB SQL expression over ``expr`` (for reference queries)."""
+    return (f"replace(trim(regexp_replace(translate(lower({expr}), '{_FOLD_FROM}', '{_FOLD_TO}'), "
+            f"'[^a-z0-9-]+', ' ', 'g'), ' '), ' ', '-')")

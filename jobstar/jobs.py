@@ -430,6 +430,9 @@ def fact_append(spark, d):
 
 # ---------------------------------------------------------------- checks
 
+PROVIDER_FILTER_SQL = "select * from job_vacancies where provider_id = 'dice_com'"
+
+
 def provider_filter(spark, d, provider: str = DICE):
     return _facts(spark, d).where(F.col("provider_id") == provider)
 

@@ -64,3 +64,31 @@ def constraint_audit(facts: DataFrame, companies: DataFrame, tags: DataFrame) ->
     return (audit("job_vacancies", facts, "id", FACT_REQUIRED, FACT_FIELDS)
             .unionByName(audit("companies", companies, "id", ["id"], COMPANY_FIELDS))
             .unionByName(audit("tags", tags, "tag", ["tag"], TAG_FIELDS)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ROW_COUNT_GATE_SQL = """
+select 'companies' as check_name, (select count(*) from companies) as row_count
+union all select 'tags', (select count(*) from tags)
+union all select 'job_vacancies:' || p, (select count(*) from job_vacancies where provider_id = p)
+from (values ('dice_com'), ('jobtechdevse'), ('github_jobs'), ('landing_jobs'), ('stackoverflow_jobs'), ('angels_co')) t(p)
+"""
+
+
+def _audit_sql(table: str, key: str, required: list[str], fields) -> str:
+    parts = [f"select '{table}' as table_name, '{key}' as column_name, 'duplicate_key' as rule, "
+             f"coalesce((select sum(c) from (select count(*) as c from {table} where {key} is not null "
+             f"group by {key} having count(*) > 1)), 0)::bigint as violations"]
+    parts += [f"select '{table}', '{c}', 'null_required', count(*) filter (where {c} is null)::bigint from {table}"
+              for c in required]
+    parts += [f"select '{table}', '{n}', 'over_width', count(*) filter (where length({n}) > {w})::bigint from {table}"
+              for n, _, w in fields if w is not None]
+    return "\nunion all ".join(parts)
+
+
+CONSTRAINT_AUDIT_SQL = "\nunion all ".join([
+    _audit_sql("job_vacancies", "id", FACT_REQUIRED, FACT_FIELDS),
+    _audit_sql("companies", "id", ["id"], COMPANY_FIELDS),
+    _audit_sql("tags", "tag", ["tag"], TAG_FIELDS),
+])

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobstar.functions.text import company_slug, skills_of, strip_unicode
+from jobstar.functions.text import company_slug, skills_of, slug_sql, strip_unicode
 from jobstar.plans.export import _day_start
 
 
@@ -161,3 +161,84 @@ def relocation_postings_by_country(vacancies: DataFrame, staged: DataFrame) -> D
     return (joined.groupBy("country_code")
             .agg(F.count_if(F.col("has_relocation_package") == 1).alias("relocating"), F.count(F.lit(1)).alias("postings"))
             .withColumn("share", F.col("relocating").cast("double") / F.col("postings").cast("double")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB queries over the tables registered as views under their names; tests
+# compare each report above with its query.
+
+_SKILLS_SQL = """
+    select distinct p.*, lower(regexp_replace(t.tok, '^\\s+|\\s+$', '', 'g')) as skill
+    from job_vacancies p, unnest(string_split(coalesce(p.tags, ''), ',')) as t(tok)
+"""
+
+SKILL_POSTING_COUNTS_SQL = f"""
+with s as ({_SKILLS_SQL})
+select skill, count(*) as postings, count(distinct provider_id) as providers
+from (select distinct id, provider_id, skill from s where skill <> '') group by skill
+"""
+
+COMPANY_POSTING_COUNTS_SQL = """
+select company_id, min(company_name) as name, count(*) as postings, count(distinct provider_id) as providers,
+       min(published_at) as first_published, max(published_at) as last_published
+from job_vacancies where company_id is not null group by company_id
+"""
+
+DAILY_POSTINGS_BY_PROVIDER_SQL = """
+select provider_id, cast(published_at as date) as day, count(*) as postings, count(distinct company_id) as companies
+from job_vacancies where published_at is not null group by all
+"""
+
+SALARY_BY_SKILL_SQL = f"""
+with s as ({_SKILLS_SQL}), d as (select distinct id, currency_code, salary, salary_max, skill from s
+                                 where skill <> '' and salary is not null)
+select currency_code, skill, count(*) as postings, min(salary) as min_salary, max(salary_max) as max_salary,
+       avg(cast(salary as double)) as avg_salary
+from d group by all
+"""
+
+SKILL_COOCCURRENCE_SQL = f"""
+with s as ({_SKILLS_SQL}), d as (select distinct id, skill from s where skill <> '')
+select a.skill as skill_a, b.skill as skill_b, count(*) as postings
+from d a join d b on a.id = b.id and a.skill < b.skill group by all
+"""
+
+TOP_SKILLS_BY_PROVIDER_MONTH_SQL = f"""
+with s as ({_SKILLS_SQL}),
+d as (select distinct id, provider_id, date_trunc('month', published_at)::date as month, skill from s
+      where skill <> '' and published_at is not null),
+c as (select provider_id, month, skill, count(*) as postings from d group by all),
+r as (select *, row_number() over (partition by provider_id, month order by postings desc, skill) as rank from c)
+select provider_id, month, skill, postings, cast(rank as integer) as rank from r where rank <= 10
+"""
+
+CROSS_PROVIDER_DUPLICATES_SQL = """
+with b as (select id, provider_id, company_id, trim(regexp_replace(lower(title), '\\s+', ' ', 'g')) as nt, published_at
+           from job_vacancies where company_id is not null and title is not null and published_at is not null)
+select a.id as id_a, c.id as id_b, a.company_id,
+       cast(floor(abs(epoch_us(a.published_at) - epoch_us(c.published_at)) / 86400000000) as integer) as days_apart
+from b a join b c on a.company_id = c.company_id and a.nt = c.nt and a.id < c.id and a.provider_id <> c.provider_id
+where abs(epoch_us(a.published_at) - epoch_us(c.published_at)) <= 7 * 86400000000
+"""
+
+EXPIRING_POSTINGS_SQL = """
+with d as (select cast(max(published_at) as date) as day from job_vacancies)
+select id, provider_id, title, expires_at from job_vacancies, d
+where expires_at >= cast(d.day as timestamp) and expires_at < cast(d.day as timestamp) + interval 30 day
+"""
+
+POSTINGS_BY_SKILL_SQL = f"""
+with s as ({_SKILLS_SQL}),
+top as (select skill from (select skill, count(distinct id) as n from s where skill <> '' group by skill)
+        order by n desc, skill limit 1)
+select distinct id, provider_id, title, company_id, published_at from s where skill = (select skill from top)
+"""
+
+POSTINGS_BY_COMPANY_SQL = f"""
+with top as (select company_name from job_vacancies where company_name is not null
+             group by company_name order by count(*) desc, company_name limit 1),
+k as (select {slug_sql('company_name')} as key from top)
+select id, provider_id, company_id, company_name, title, published_at from job_vacancies, k
+where k.key is not null and k.key <> ''
+  and (company_id = k.key or {slug_sql('job_vacancies.company_name')} = k.key)
+"""

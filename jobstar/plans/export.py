@@ -87,3 +87,28 @@ def read_export(spark, out_dir: str, first_day: dt.date | None = None, last_day:
     if last_day is not None:
         docs = docs.where(F.col("export_day") <= F.lit(last_day))
     return docs.select("export_day", *DOCUMENT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The day defaults to the latest publication day, as in the jobs.
+
+PUBLISHED_ON_DAY_SQL = """
+with d as (select cast(cast(max(published_at) as date) as timestamp) as lo from job_vacancies)
+select id, provider_id, published_at from job_vacancies, d
+where published_at >= d.lo and published_at < d.lo + interval 1 day
+"""
+
+VACANCY_COMPANY_JOIN_SQL = """
+select v.id, v.company_id, c.id as child_company_id, c.name as child_company_name, c.remote_url as child_company_remote_url
+from job_vacancies v left join companies c on v.company_id = c.id
+"""
+
+DAILY_SEARCH_DOCUMENTS_SQL = """
+with d as (select cast(cast(max(published_at) as date) as timestamp) as lo from job_vacancies)
+select v.id as objectID, v.provider_id, v.remote_id_on_provider, v.remote_url, v.location, v.currency_code,
+       v.company_id, v.company_name, v.title, v.description, v.tags, v.salary, v.salary_max, v.salary_frequency,
+       v.has_relocation_package, v.expires_at, v.published_at,
+       c.id as child_company_id, c.name as child_company_name, c.remote_url as child_company_remote_url
+from job_vacancies v cross join d left join companies c on v.company_id = c.id
+where v.published_at >= d.lo and v.published_at < d.lo + interval 1 day
+"""

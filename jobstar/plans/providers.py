@@ -241,3 +241,49 @@ def angel_vacancies(complete_listings: DataFrame, run_ts) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["conform"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _jobtech_staged_sql() -> str:
+    from jobstar.sources.jsonlines import JSON_PATHS_STAGE_SQL
+    return JSON_PATHS_STAGE_SQL
+
+
+def _hash_sql() -> str:
+    return ("md5(coalesce(agency_name, 'agency') || coalesce(job_title, 'title') || coalesce(job_description, 'job_desc')"
+            " || strftime(published_at, '%Y-%m-%d'))")
+
+
+def _jobtech_sql() -> str:
+    from jobstar.functions.text import slug_sql
+    remote = slug_sql("agency_name || ' ' || job_title || ' ' || strftime(published_at, '%Y-%m-%d')")
+    return f"""
+with s as ({_jobtech_staged_sql()}),
+m as (select {_hash_sql()} as id, {remote} as remote_id_on_provider, city as location,
+             {slug_sql('agency_name')} as company_id, agency_name as company_name, job_title as title,
+             job_description as description, cast(expires_at as timestamp) as expires_at,
+             cast(published_at as timestamp) as published_at, file_year, line_id
+      from s where published_at is not null),
+r as (select *, row_number() over (partition by id order by file_year, line_id) as rn from m)
+select id, 'jobtechdevse' as provider_id, remote_id_on_provider, cast(null as varchar) as remote_url, location,
+       cast(null as varchar) as currency_code, company_id, company_name, title, description,
+       cast(null as varchar) as tags, cast(null as decimal(18,2)) as salary, cast(null as decimal(18,2)) as salary_max,
+       cast(null as varchar) as salary_frequency, 0 as has_relocation_package, expires_at, published_at
+from r where rn = 1
+"""
+
+
+def _content_hash_sql() -> str:
+    return f"with s as ({_jobtech_staged_sql()}) select line_id, {_hash_sql()} as content_hash from s"
+
+
+def _composite_slug_sql() -> str:
+    from jobstar.functions.text import slug_sql
+    remote = slug_sql("agency_name || ' ' || job_title || ' ' || strftime(published_at, '%Y-%m-%d')")
+    return f"with s as ({_jobtech_staged_sql()}) select line_id, {remote} as remote_id from s"
+
+
+JOBTECH_VACANCIES_SQL = _jobtech_sql()
+CONTENT_HASH_ID_SQL = _content_hash_sql()
+COMPOSITE_SLUG_SQL = _composite_slug_sql()

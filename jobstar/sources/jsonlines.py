@@ -69,3 +69,24 @@ def scan_years(spark: SparkSession, path: str, years: Iterable[int] | None) -> D
 def scan_run_date(spark: SparkSession, path: str, run_date) -> DataFrame:
     """Rows of the yearly file that a run date selects (its calendar year)."""
     return scan_years(spark, path, [run_date.year])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _paths_sql_columns() -> str:
+    cols = []
+    for column, key in JOBTECH_PATHS:
+        value = f"json_extract_string(line, '$.{key}')"
+        if column in JOBTECH_INT_COLUMNS:
+            value = f"try_cast(trim({value}) as integer)"
+        elif column in JOBTECH_DATE_COLUMNS:
+            value = f"try_cast({value} as date)"
+        cols.append(f"{value} as {column}")
+    return ", ".join(cols)
+
+
+JSON_PATHS_STAGE_SQL = f"select line_id, file_year, {_paths_sql_columns()} from jobtech_lines"
+
+DATED_PATH_SCAN_SQL = """
+select line_id, file_year, line from jobtech_lines where file_year = (select max(file_year) from jobtech_lines)
+"""

@@ -101,3 +101,20 @@ def kept_github_pages(pages: DataFrame, cap: int = GITHUB_PAGE_CAP) -> DataFrame
 
 def kept_landing_pages(pages: DataFrame, cap: int = LANDING_OFFSET_CAP) -> DataFrame:
     return page_cutoff(pages, LANDING_RUN, "page_offset", cap)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PAGE_CUTOFF_SQL = f"""
+with g as (select *, json_array_length(body) as items,
+                  min(case when json_array_length(body) = 0 then page end) over (partition by search, run_date) as stop
+           from github_pages),
+l as (select *, json_array_length(body) as items,
+             min(case when json_array_length(body) = 0 then page_offset end) over (partition by market, run_date) as stop
+      from landing_pages)
+select 'github_pages' as source, fetch_id, cast(items as integer) as items from g
+where page <= {GITHUB_PAGE_CAP} and items > 0 and (stop is null or page < stop)
+union all
+select 'landing_pages', fetch_id, cast(items as integer) from l
+where page_offset <= {LANDING_OFFSET_CAP} and items > 0 and (stop is null or page_offset < stop)
+"""

@@ -1,0 +1,44 @@
+"""Helpers comparing a Spark result with a DuckDB reference query over the same tables."""
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("set TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"create view {name} as select * from read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+
+
+def rows_of_sql(con, sql):
+    return sorted((tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)

@@ -1,0 +1,44 @@
+import os
+
+import pytest
+
+from jobstar import jobs
+from jobstar.operators import quality
+from jobstar.plans import analytics, export, providers
+from jobstar.sources import jsonlines, pages
+from tests.reference import duck, rows_of_spark, rows_of_sql
+
+CASES = [
+    (jobs.skill_posting_counts, analytics.SKILL_POSTING_COUNTS_SQL),
+    (jobs.company_posting_counts, analytics.COMPANY_POSTING_COUNTS_SQL),
+    (jobs.daily_postings_by_provider, analytics.DAILY_POSTINGS_BY_PROVIDER_SQL),
+    (jobs.salary_by_skill, analytics.SALARY_BY_SKILL_SQL),
+    (jobs.skill_cooccurrence, analytics.SKILL_COOCCURRENCE_SQL),
+    (jobs.top_skills_by_provider_month, analytics.TOP_SKILLS_BY_PROVIDER_MONTH_SQL),
+    (jobs.cross_provider_duplicates, analytics.CROSS_PROVIDER_DUPLICATES_SQL),
+    (jobs.expiring_postings, analytics.EXPIRING_POSTINGS_SQL),
+    (jobs.postings_by_skill, analytics.POSTINGS_BY_SKILL_SQL),
+    (jobs.postings_by_company, analytics.POSTINGS_BY_COMPANY_SQL),
+    (jobs.published_on_day, export.PUBLISHED_ON_DAY_SQL),
+    (jobs.vacancy_company_join, export.VACANCY_COMPANY_JOIN_SQL),
+    (jobs.daily_search_documents, export.DAILY_SEARCH_DOCUMENTS_SQL),
+    (jobs.row_count_gate, quality.ROW_COUNT_GATE_SQL),
+    (jobs.constraint_audit, quality.CONSTRAINT_AUDIT_SQL),
+    (jobs.json_paths_stage, jsonlines.JSON_PATHS_STAGE_SQL),
+    (jobs.dated_path_scan, jsonlines.DATED_PATH_SCAN_SQL),
+    (jobs.page_cutoff, pages.PAGE_CUTOFF_SQL),
+    (jobs.jobtech_vacancies, providers.JOBTECH_VACANCIES_SQL),
+    (jobs.content_hash_id, providers.CONTENT_HASH_ID_SQL),
+    (jobs.composite_slug, providers.COMPOSITE_SLUG_SQL),
+    (jobs.provider_filter, jobs.PROVIDER_FILTER_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_dir, folder, job, sql):
+    tables = os.path.join(data_dir, folder)
+    got = rows_of_spark(job(spark, tables))
+    want = rows_of_sql(duck(tables), sql)
+    assert len(got) == len(want)
+    assert got == want
