@@ -64,7 +64,7 @@ class Warehouse:
 
     def restore(self, job_vacancies: DataFrame, companies: DataFrame, tags: DataFrame) -> "Warehouse":
         """Fill the warehouse from a snapshot of the three tables."""
-        self._write_fact(conform(job_vacancies, FACT_SCHEMA), "overwrite")
+        self.write_fact(conform(job_vacancies, FACT_SCHEMA), "overwrite")
         conform(companies, COMPANY_SCHEMA).write.mode("overwrite").parquet(self.companies_path)
         conform(tags, TAG_SCHEMA).write.mode("overwrite").parquet(self.tags_path)
         return self
@@ -84,7 +84,8 @@ class Warehouse:
         return self.spark.read.schema(TAG_SCHEMA).parquet(self.tags_path).select(*TAG_COLUMNS)
 
     # -- writes ---------------------------------------------------------------
-    def _write_fact(self, df: DataFrame, mode: str) -> None:
+    def write_fact(self, df: DataFrame, mode: str) -> None:
+        """Write fact rows by provider partition, sorted by publication time within it."""
         (df.repartition("provider_id").sortWithinPartitions("provider_id", "published_at")
            .write.mode(mode).partitionBy("provider_id").parquet(self.fact_path))
 
@@ -102,7 +103,7 @@ class Warehouse:
 
     def append_fact(self, rows: DataFrame) -> int:
         batch = self.stage(conform(rows, FACT_SCHEMA), "job_vacancies")
-        self._write_fact(batch, "append")
+        self.write_fact(batch, "append")
         return batch.count()
 
     def append_companies(self, rows: DataFrame) -> int:
@@ -131,5 +132,5 @@ class Warehouse:
         first = first_per_key(batch, ["id"], order)
         new = new_rows_anti_join(first, self.facts(), "id").rows
         staged = self.stage(conform(new, FACT_SCHEMA), "job_vacancies")
-        self._write_fact(staged, "append")
+        self.write_fact(staged, "append")
         return staged
