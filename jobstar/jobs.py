@@ -124,6 +124,16 @@ def companies_distinct(spark, d, source: str = "dice"):
     return dims.companies_distinct(staged, col, _t(spark, d, "companies"))
 
 
+def company_slug(spark, d):
+    """Slug of every distinct company name found in the raw inputs of four providers."""
+    names = (csv_stage(spark, d).select(F.col("organization").alias("name"))
+             .unionByName(json_paths_stage(spark, d).select(F.col("agency_name").alias("name")))
+             .unionByName(_github_staged(spark, d).select(F.col("company").alias("name")))
+             .unionByName(_rss_staged(spark, d).select(F.col("company_name").alias("name")))
+             .where(F.col("name").isNotNull()).distinct())
+    return names.select("name", fx.company_slug(F.col("name")).alias("slug"))
+
+
 # ---------------------------------------------------------------- yearly JSON ads
 
 def json_paths_stage(spark, d):

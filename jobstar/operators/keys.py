@@ -52,7 +52,7 @@ def new_rows_anti_join(batch: DataFrame, stored: DataFrame, key: str, stored_key
     """
     stored_key = stored_key or key
     keys = stored.select(F.col(stored_key).alias(key)).where(F.col(key).isNotNull())
-    rows = batch.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    rows = batch.where(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*batch.columns)
     return AntiJoinResult(rows=rows, null_keys=batch.where(F.col(key).isNull()))
 
 
