@@ -25,11 +25,17 @@ def dense_sequence(df: DataFrame, order_col: str, start_after: int = 0, out_col:
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, F.col(order_col)).withColumn("_part", F.spark_partition_id())
     ranged = cut_lineage(ranged)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # Running offsets over at most n_parts rows: bounded by the partition count, so
-    # the one-task window and the broadcast below stay small at any data size.
-    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    # One count per partition (at most n_parts rows, as Spark's own zipWithIndex does);
+    # the running offsets are summed on the driver and broadcast back, a table whose
+    # size is bounded by the partition count, not by the data.
+    sizes = sorted((r["_part"], r["_size"]) for r in
+                   ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).collect())
+    offsets, running = [], 0
+    for part, size in sizes:
+        offsets.append((part, running))
+        running += size
+    offsets_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset bigint")
     local = F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
-    numbered = ranged.join(F.broadcast(offsets), "_part").withColumn("_local", local)
+    numbered = ranged.join(F.broadcast(offsets_df), "_part").withColumn("_local", local)
     n = (F.lit(int(start_after)) + F.col("_offset") + F.col("_local")).cast("bigint")
     return numbered.withColumn(out_col, n).drop("_part", "_offset", "_local")

@@ -86,7 +86,11 @@ class Warehouse:
     # -- writes ---------------------------------------------------------------
     def write_fact(self, df: DataFrame, mode: str) -> None:
         """Write fact rows by provider partition, sorted by publication time within it."""
-        (df.repartition("provider_id").sortWithinPartitions("provider_id", "published_at")
+        # Range partitions on (provider, time) spread a large provider over many tasks
+        # while each task still writes few, time-clustered files per provider folder.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (df.repartitionByRange(n, "provider_id", "published_at", "id")
+           .sortWithinPartitions("provider_id", "published_at")
            .write.mode(mode).partitionBy("provider_id").parquet(self.fact_path))
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:

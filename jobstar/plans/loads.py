@@ -58,7 +58,8 @@ def load_dice(wh: Warehouse, records: DataFrame, budget: int = csv_records.DEFAU
               gates: bool = True) -> LoadResult:
     """Load a CSV export: reject budget, companies, bounded tags, then numbered postings."""
     result = LoadResult(rows=None)
-    classified = csv_records.classify_dice_records(records)
+    # Records are parsed once: the classified records are written, then counted and split.
+    classified = wh.replace_staging(csv_records.classify_dice_records(records), "dice_com_records")
     rejects = classified.where(F.col("_reject_reason").isNotNull())
     result.set_aside["rejects"] = csv_records.check_reject_budget(rejects, budget)
     good = classified.where(F.col("_reject_reason").isNull()).select("record_id", "file_name", *csv_records.DICE_STAGE_COLUMNS)

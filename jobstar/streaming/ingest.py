@@ -158,16 +158,7 @@ class SearchRefresher:
         facts = self.wh.facts()
         docs = export.search_documents(
             facts.where(F.col("published_at").cast("date").isin(days)), self.wh.companies())
-        docs = docs.withColumn("export_day", F.col("published_at").cast("date"))
-        spark = self.wh.spark
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (docs.repartition("export_day").write.mode("overwrite").partitionBy("export_day")
-             .option("ignoreNullFields", "false").option("timestampNTZFormat", export.NTZ_JSON_FORMAT)
-             .json(self.out_dir))
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        export.write_days(docs, self.out_dir)
 
     def __call__(self, source: str, appended: DataFrame) -> None:
         gained = appended.where(F.col("published_at").isNotNull()).select(F.col("published_at").cast("date").alias("d"))
