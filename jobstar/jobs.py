@@ -536,6 +536,10 @@ def expiring_postings(spark, d, day: dt.date | None = None, days: int = 30):
     return analytics.expiring_postings(facts, day or latest_publication_day(facts), days)
 
 
+def orphan_company_keys(spark, d):
+    return analytics.orphan_company_keys(_facts(spark, d), _t(spark, d, "companies"))
+
+
 def approx_distinct_companies(spark, d):
     return analytics.approx_distinct_companies(_facts(spark, d))
 

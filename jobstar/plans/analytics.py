@@ -151,6 +151,18 @@ def salary_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[1].cast("decimal(18,2)").alias("p90")))
 
 
+def orphan_company_keys(facts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Company keys used by stored postings that have no companies row, per provider.
+
+    Such keys export documents without company fields; the report shows which loads
+    left them behind and how many postings they affect.
+    """
+    used = facts.where(F.col("company_id").isNotNull())
+    missing = used.join(companies.select(F.col("id").alias("company_id")), "company_id", "left_anti")
+    return (missing.groupBy("provider_id", "company_id")
+            .agg(F.count(F.lit(1)).alias("postings"), F.min("company_name").alias("company_name")))
+
+
 def relocation_postings_by_country(vacancies: DataFrame, staged: DataFrame) -> DataFrame:
     """Relocating and all postings per country; country from the first staged row of each id."""
     from jobstar.operators.keys import first_per_key
@@ -242,3 +254,10 @@ select id, provider_id, company_id, company_name, title, published_at from job_v
 where k.key is not null and k.key <> ''
   and (company_id = k.key or {slug_sql('job_vacancies.company_name')} = k.key)
 """
+
+ORPHAN_COMPANY_KEYS_SQL = """
+select v.provider_id, v.company_id, count(*) as postings, min(v.company_name) as company_name
+from job_vacancies v where v.company_id is not null
+  and not exists (select 1 from companies c where c.id = v.company_id)
+group by all
+"""

@@ -31,6 +31,7 @@ CASES = [
     (jobs.content_hash_id, providers.CONTENT_HASH_ID_SQL),
     (jobs.composite_slug, providers.COMPOSITE_SLUG_SQL),
     (jobs.provider_filter, jobs.PROVIDER_FILTER_SQL),
+    (jobs.orphan_company_keys, analytics.ORPHAN_COMPANY_KEYS_SQL),
 ]
 
 
