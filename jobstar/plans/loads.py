@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.operators import dimensions as dims
@@ -24,10 +24,20 @@ from jobstar.sources import csv_records, feeds, html, jsonlines, pages
 
 @dataclass
 class LoadResult:
-    """Rows appended to the fact, with counts of what was written and set aside."""
+    """Rows appended to the fact, with counts of what was written and set aside.
+
+    ``set_aside_rows`` holds rows put aside as DataFrames; ``set_aside_counts()``
+    counts them together with the counts already taken during the load.
+    """
     rows: DataFrame
     inserted: dict = field(default_factory=dict)
     set_aside: dict = field(default_factory=dict)
+    set_aside_rows: dict = field(default_factory=dict)
+
+    def set_aside_counts(self) -> dict:
+        counts = dict(self.set_aside)
+        counts.update({k: df.count() for k, df in self.set_aside_rows.items()})
+        return counts
 
 
 def _gate(checks):
@@ -37,17 +47,15 @@ def _gate(checks):
 def append_new_facts(wh: Warehouse, fact_rows: DataFrame, result: LoadResult, extra_filter=None) -> DataFrame:
     """First row per id by the ordering columns, minus stored ids, staged then appended."""
     order = prov.order_columns(fact_rows)
-    # Rows without an id are counted while the batch is written, not in a second pass.
-    seen = Observation("fact_rows")
-    observed = fact_rows.observe(seen, F.count_if(F.col("id").isNull()).alias("null_id"))
-    first = first_per_key(observed.where(F.col("id").isNotNull()), ["id"], order).select(*FACT_COLUMNS)
+    # Rows without an id are kept aside as a plan and counted only when asked for.
+    result.set_aside_rows["null_id"] = fact_rows.where(F.col("id").isNull())
+    first = first_per_key(fact_rows.where(F.col("id").isNotNull()), ["id"], order).select(*FACT_COLUMNS)
     if extra_filter is not None:
         first = extra_filter(first)
     new = new_rows_anti_join(first, wh.facts(), "id").rows
     staged = wh.stage(conform(new, FACT_SCHEMA), "job_vacancies")
     wh.write_fact(staged, "append")
     result.inserted["job_vacancies"] = staged.count()
-    result.set_aside["null_id"] = seen.get.get("null_id", 0)
     result.rows = staged
     return staged
 
