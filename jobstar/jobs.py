@@ -602,3 +602,71 @@ def near_duplicate_descriptions(spark, d):
     lines = json_paths_stage(spark, d).select("line_id", "job_description")
     pairs = similarity.near_duplicates(lines, "line_id", "job_description")
     return pairs.select(F.col("id_a").alias("line_id_a"), F.col("id_b").alias("line_id_b"), "similarity")
+
+
+# ---------------------------------------------------------------- column rules, shown over the inputs
+
+def namespaced_hash_id(spark, d):
+    """Fact id of every distinct feed guid: md5 of the guid and the provider suffix."""
+    items = feeds.feed_items(_t(spark, d, "rss_feeds")).where(F.col("id").isNotNull()).select("id").distinct()
+    return items.select(F.col("id").alias("guid"), fx.namespaced_hash_id(F.col("id")).alias("id"))
+
+
+def iso_timestamp(spark, d):
+    """Offset-API creation, update and publication texts read as wall times (zone dropped)."""
+    from jobstar.functions.timestamps import iso_wall_timestamp
+    p = pages.landing_postings(_t(spark, d, "landing_pages"))
+    texts = (p.select(F.col("created_at").alias("text")).unionByName(p.select(F.col("updated_at").alias("text")))
+             .unionByName(p.select(F.col("published_at").alias("text"))).where(F.col("text").isNotNull()).distinct())
+    return texts.select("text", iso_wall_timestamp(F.col("text")).alias("timestamp"))
+
+
+def bounded_token_expand(spark, d):
+    """The first 60 comma tokens of every staged CSV sector list, with their position from 1."""
+    staged = truncate_columns(spark, d).where(F.col("sector").isNotNull())
+    tokens = F.slice(F.split(F.col("sector"), ",", -1), 1, dims.BOUNDED_TAG_TOKENS)
+    return (staged.select("record_id", F.posexplode(tokens).alias("pos", "token"))
+            .select("record_id", (F.col("pos") + 1).alias("position"), "token"))
+
+
+def lateral_tag_unnest(spark, d):
+    """Every comma token of the staged offset-API tag lists; NULL or '' lists give none."""
+    staged = _landing_staged(spark, d)
+    rows = staged.where(F.col("tags").isNotNull() & (F.col("tags") != ""))
+    return (rows.select(F.col("market"), F.col("run_date"), F.col("id"),
+                        F.posexplode(F.split(F.col("tags"), ",", -1)).alias("pos", "tag"))
+            .select("market", "run_date", "id", (F.col("pos") + 1).alias("position"), "tag"))
+
+
+def tag_length_filter(spark, d):
+    """Every distinct tag token of the offset API and the feed, flagged kept when at most 50 characters."""
+    toks = (lateral_tag_unnest(spark, d).select("tag")
+            .unionByName(_rss_staged(spark, d).where(F.col("tags").isNotNull() & (F.col("tags") != ""))
+                         .select(F.explode(F.split(F.col("tags"), ",", -1)).alias("tag")))
+            .distinct())
+    return toks.select("tag", F.length("tag").alias("characters"), (F.length("tag") <= dims.TAG_MAX_CHARS).alias("kept"))
+
+
+def boolean_flags(spark, d):
+    """Raw relocation and remote flags of offset-API postings next to their stored 0/1 values."""
+    p = pages.landing_postings(pages.kept_landing_pages(_t(spark, d, "landing_pages")))
+    return (p.select("fetch_id", "position", "id", F.col("relocation_paid").alias("relocation_paid_raw"),
+                     F.col("remote").alias("remote_raw"))
+            .select("fetch_id", "position", "id", "relocation_paid_raw", "remote_raw",
+                    F.when(F.col("relocation_paid_raw"), 1).otherwise(0).alias("relocation_paid"),
+                    F.when(F.col("remote_raw"), 1).otherwise(0).alias("remote")))
+
+
+def compose_text(spark, d):
+    """Composed location and description of staged offset-API postings (NULL when any part is)."""
+    staged = _landing_staged(spark, d)
+    rows = prov.landing_fact_rows(staged)
+    return rows.select("id", "location", "description", *prov.order_columns(rows)).drop(*prov.order_columns(rows))
+
+
+def date_to_timestamp(spark, d):
+    """Yearly-ad publication and deadline dates at midnight, per line."""
+    from jobstar.functions.timestamps import date_to_timestamp as at_midnight
+    s = json_paths_stage(spark, d)
+    return s.select("line_id", at_midnight(F.col("published_at")).alias("published_at"),
+                    at_midnight(F.col("expires_at")).alias("expires_at"))

@@ -92,3 +92,10 @@ def test_angel_load_sets_aside_incomplete(spark, sf0001):
     assert "incomplete_listings" in res.set_aside
     again = loads.load_angel(wh, snaps, dt.datetime(2024, 4, 2))
     assert again.rows.count() == 0
+
+
+def test_init_empty_gives_readable_empty_star(spark):
+    wh = fresh_warehouse(spark)
+    assert wh.facts().count() == 0 and wh.companies().count() == 0 and wh.tags().count() == 0
+    assert wh.facts().columns == FACT_COLUMNS
+    assert [f.dataType.simpleString() for f in wh.facts().schema.fields][-2:] == ["timestamp_ntz", "timestamp_ntz"]
