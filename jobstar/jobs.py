@@ -34,10 +34,10 @@ def _t(spark, d, name):
 
 
 def open_warehouse(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
-    """A private warehouse restored from the stored tables of ``tables_dir``."""
+    """A private warehouse layered over the stored tables of ``tables_dir`` (read only)."""
     wh = Warehouse(prepare(spark), work_dir(spark, name))
-    return wh.restore(_t(spark, tables_dir, "job_vacancies"), _t(spark, tables_dir, "companies"),
-                      _t(spark, tables_dir, "tags"))
+    return wh.on_snapshot(_t(spark, tables_dir, "job_vacancies"), _t(spark, tables_dir, "companies"),
+                          _t(spark, tables_dir, "tags"))
 
 
 def _facts(spark, d):

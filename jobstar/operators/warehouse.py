@@ -52,6 +52,8 @@ class Warehouse:
         self.fact_path = f"{self.root}/job_vacancies"
         self.companies_path = f"{self.root}/companies"
         self.tags_path = f"{self.root}/tags"
+        # Read-only tables stored before this warehouse folder existed (see ``on_snapshot``).
+        self.base: dict[str, DataFrame] = {}
 
     # -- creation -----------------------------------------------------------
     def init_empty(self) -> "Warehouse":
@@ -62,6 +64,20 @@ class Warehouse:
         self.spark.createDataFrame([], TAG_SCHEMA).write.mode("overwrite").parquet(self.tags_path)
         return self
 
+    def on_snapshot(self, job_vacancies: DataFrame, companies: DataFrame, tags: DataFrame) -> "Warehouse":
+        """Layer this warehouse over stored tables that must not be written to.
+
+        The stored tables stay where they are and are read as a base; everything this
+        warehouse adds goes to its own folder, and reads return the union.  Keys never
+        repeat across the layers because every insert anti-joins the combined keys, so
+        nothing is copied, whatever the size of the stored fact.
+        """
+        self.init_empty()
+        self.base = {"job_vacancies": conform(job_vacancies, FACT_SCHEMA),
+                     "companies": conform(companies, COMPANY_SCHEMA),
+                     "tags": conform(tags, TAG_SCHEMA)}
+        return self
+
     def restore(self, job_vacancies: DataFrame, companies: DataFrame, tags: DataFrame) -> "Warehouse":
         """Fill the warehouse from a snapshot of the three tables."""
         self.write_fact(conform(job_vacancies, FACT_SCHEMA), "overwrite")
@@ -70,18 +86,25 @@ class Warehouse:
         return self
 
     # -- reads ----------------------------------------------------------------
+    def _with_base(self, name: str, own: DataFrame) -> DataFrame:
+        base = self.base.get(name)
+        return own if base is None else base.unionByName(own)
+
     def facts(self) -> DataFrame:
         """The fact with its 17 columns in declared order (the partition column is not last)."""
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.fact_path).select(*FACT_COLUMNS)
+        own = self.spark.read.schema(FACT_SCHEMA).parquet(self.fact_path).select(*FACT_COLUMNS)
+        return self._with_base("job_vacancies", own)
 
     def provider_facts(self, provider: str) -> DataFrame:
         return self.facts().where(F.col("provider_id") == provider)
 
     def companies(self) -> DataFrame:
-        return self.spark.read.schema(COMPANY_SCHEMA).parquet(self.companies_path).select(*COMPANY_COLUMNS)
+        own = self.spark.read.schema(COMPANY_SCHEMA).parquet(self.companies_path).select(*COMPANY_COLUMNS)
+        return self._with_base("companies", own)
 
     def tags(self) -> DataFrame:
-        return self.spark.read.schema(TAG_SCHEMA).parquet(self.tags_path).select(*TAG_COLUMNS)
+        own = self.spark.read.schema(TAG_SCHEMA).parquet(self.tags_path).select(*TAG_COLUMNS)
+        return self._with_base("tags", own)
 
     # -- writes ---------------------------------------------------------------
     def write_fact(self, df: DataFrame, mode: str) -> None:
@@ -119,6 +142,7 @@ class Warehouse:
         """Empty the company dimension, then fill it from ``query(emptied_companies)``."""
         empty = self.spark.createDataFrame([], COMPANY_SCHEMA)
         empty.write.mode("overwrite").parquet(self.companies_path)
+        self.base.pop("companies", None)
         batch = self.stage(conform(query(self.companies()), COMPANY_SCHEMA), "companies")
         batch.write.mode("overwrite").parquet(self.companies_path)
         return self.companies()

@@ -42,9 +42,9 @@ def test_dice_ids_continue_after_stored_and_second_run_adds_nothing(spark):
 
 
 def test_stored_row_wins(spark):
-    wh = fresh_warehouse(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     stored = spark.createDataFrame([fact_row(id="4217", provider_id="landing_jobs", title="Stored title")], FACT_SCHEMA)
-    wh.restore(stored, spark.createDataFrame([], "id string, name string, remote_url string"),
+    wh.on_snapshot(stored, spark.createDataFrame([], "id string, name string, remote_url string"),
                spark.createDataFrame([("Python",)], "tag string"))
     body = '[{"id": 4217, "title": "New title", "tags": ["Python"]}, {"id": 4300, "title": "Fresh", "tags": ["SQL"]}]'
     pages = spark.createDataFrame([(1, "m", dt.date(2024, 1, 1), 0, dt.datetime(2024, 1, 1), body)],
