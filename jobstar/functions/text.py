@@ -133,6 +133,6 @@ def skills_of(tags: Column) -> Column:
 
 
 def slug_sql(expr: str) -> str:
-    """The company slug as a DuckDB SQL expression over ``expr`` (for reference queries)."""
+    """The company slug as a DuckDB SQL expression over ``expr`` (for the expected-result queries)."""
     return (f"replace(trim(regexp_replace(translate(lower({expr}), '{_FOLD_FROM}', '{_FOLD_TO}'), "
             f"'[^a-z0-9-]+', ' ', 'g'), ' '), ' ', '-')")

@@ -66,7 +66,7 @@ def constraint_audit(facts: DataFrame, companies: DataFrame, tags: DataFrame) ->
             .unionByName(audit("tags", tags, "tag", ["tag"], TAG_FIELDS)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 ROW_COUNT_GATE_SQL = """
 select 'companies' as check_name, (select count(*) from companies) as row_count

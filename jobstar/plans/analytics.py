@@ -175,7 +175,7 @@ def relocation_postings_by_country(vacancies: DataFrame, staged: DataFrame) -> D
             .withColumn("share", F.col("relocating").cast("double") / F.col("postings").cast("double")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # DuckDB queries over the tables registered as views under their names; tests
 # compare each report above with its query.
 

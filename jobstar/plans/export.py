@@ -100,7 +100,7 @@ def read_export(spark, out_dir: str, first_day: dt.date | None = None, last_day:
     return docs.select("export_day", *DOCUMENT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # The day defaults to the latest publication day, as in the jobs.
 
 PUBLISHED_ON_DAY_SQL = """

@@ -243,7 +243,7 @@ def angel_vacancies(complete_listings: DataFrame, run_ts) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_")] + ["conform"]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 def _jobtech_staged_sql() -> str:
     from jobstar.sources.jsonlines import JSON_PATHS_STAGE_SQL

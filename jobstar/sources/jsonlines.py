@@ -71,7 +71,7 @@ def scan_run_date(spark: SparkSession, path: str, run_date) -> DataFrame:
     return scan_years(spark, path, [run_date.year])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 def _paths_sql_columns() -> str:
     cols = []

@@ -103,7 +103,7 @@ def kept_landing_pages(pages: DataFrame, cap: int = LANDING_OFFSET_CAP) -> DataF
     return page_cutoff(pages, LANDING_RUN, "page_offset", cap)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 PAGE_CUTOFF_SQL = f"""
 with g as (select *, json_array_length(body) as items,

@@ -1,4 +1,4 @@
-"""Helpers comparing a Spark result with a DuckDB reference query over the same tables."""
+"""Helpers comparing a Spark result with a DuckDB query stating the expected result over the same tables."""
 
 import datetime as dt
 import decimal

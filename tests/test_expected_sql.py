@@ -6,7 +6,7 @@ from jobstar import jobs
 from jobstar.operators import quality
 from jobstar.plans import analytics, export, providers
 from jobstar.sources import jsonlines, pages
-from tests.reference import duck, rows_of_spark, rows_of_sql
+from tests.expected_sql import duck, rows_of_spark, rows_of_sql
 
 CASES = [
     (jobs.skill_posting_counts, analytics.SKILL_POSTING_COUNTS_SQL),
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_matches_expected_sql(spark, data_dir, folder, job, sql):
     tables = os.path.join(data_dir, folder)
     got = rows_of_spark(job(spark, tables))
     want = rows_of_sql(duck(tables), sql)
