@@ -205,11 +205,11 @@ def angel_listings(listings: DataFrame, companies_extracted: DataFrame) -> DataF
     document has a company link.
     """
     comp = companies_extracted.select("snapshot_id", "doc_key", "company_id", F.col("name").alias("company_name"),
-                                      F.col("remote_url").alias("company_url"))
+                                      F.col("remote_url").alias("company_url"), F.lit(True).alias("_has_company"))
     joined = listings.join(comp, "snapshot_id", "left")
-    complete = (F.col("job_url").isNotNull() & F.col("title").isNotNull() & F.col("tag_text").isNotNull()
-                & F.col("pay_text").isNotNull() & F.col("company_url").isNotNull())
-    return joined.withColumn("complete", complete)
+    complete = (F.col("title").isNotNull() & F.col("tag_text").isNotNull() & F.col("pay_text").isNotNull()
+                & F.col("_has_company").isNotNull())
+    return joined.withColumn("complete", complete).drop("_has_company")
 
 
 def angel_fact_rows(complete_listings: DataFrame, run_ts) -> DataFrame:
