@@ -54,6 +54,8 @@ class Warehouse:
         self.tags_path = f"{self.root}/tags"
         # Read-only tables stored before this warehouse folder existed (see ``on_snapshot``).
         self.base: dict[str, DataFrame] = {}
+        # Which of this folder's own tables hold files (all of them for an existing folder).
+        self.own = {"job_vacancies": True, "companies": True, "tags": True}
 
     # -- creation -----------------------------------------------------------
     def init_empty(self) -> "Warehouse":
@@ -62,6 +64,7 @@ class Warehouse:
         empty.write.mode("overwrite").partitionBy("provider_id").parquet(self.fact_path)
         self.spark.createDataFrame([], COMPANY_SCHEMA).write.mode("overwrite").parquet(self.companies_path)
         self.spark.createDataFrame([], TAG_SCHEMA).write.mode("overwrite").parquet(self.tags_path)
+        self.own = {"job_vacancies": True, "companies": True, "tags": True}
         return self
 
     def on_snapshot(self, job_vacancies: DataFrame, companies: DataFrame, tags: DataFrame) -> "Warehouse":
@@ -72,7 +75,7 @@ class Warehouse:
         repeat across the layers because every insert anti-joins the combined keys, so
         nothing is copied, whatever the size of the stored fact.
         """
-        self.init_empty()
+        self.own = {"job_vacancies": False, "companies": False, "tags": False}
         self.base = {"job_vacancies": conform(job_vacancies, FACT_SCHEMA),
                      "companies": conform(companies, COMPANY_SCHEMA),
                      "tags": conform(tags, TAG_SCHEMA)}
@@ -83,28 +86,29 @@ class Warehouse:
         self.write_fact(conform(job_vacancies, FACT_SCHEMA), "overwrite")
         conform(companies, COMPANY_SCHEMA).write.mode("overwrite").parquet(self.companies_path)
         conform(tags, TAG_SCHEMA).write.mode("overwrite").parquet(self.tags_path)
+        self.own = {"job_vacancies": True, "companies": True, "tags": True}
         return self
 
     # -- reads ----------------------------------------------------------------
-    def _with_base(self, name: str, own: DataFrame) -> DataFrame:
+    def _read(self, name: str, path: str, schema, columns) -> DataFrame:
         base = self.base.get(name)
+        if not self.own[name]:
+            return base if base is not None else self.spark.createDataFrame([], schema)
+        own = self.spark.read.schema(schema).parquet(path).select(*columns)
         return own if base is None else base.unionByName(own)
 
     def facts(self) -> DataFrame:
         """The fact with its 17 columns in declared order (the partition column is not last)."""
-        own = self.spark.read.schema(FACT_SCHEMA).parquet(self.fact_path).select(*FACT_COLUMNS)
-        return self._with_base("job_vacancies", own)
+        return self._read("job_vacancies", self.fact_path, FACT_SCHEMA, FACT_COLUMNS)
 
     def provider_facts(self, provider: str) -> DataFrame:
         return self.facts().where(F.col("provider_id") == provider)
 
     def companies(self) -> DataFrame:
-        own = self.spark.read.schema(COMPANY_SCHEMA).parquet(self.companies_path).select(*COMPANY_COLUMNS)
-        return self._with_base("companies", own)
+        return self._read("companies", self.companies_path, COMPANY_SCHEMA, COMPANY_COLUMNS)
 
     def tags(self) -> DataFrame:
-        own = self.spark.read.schema(TAG_SCHEMA).parquet(self.tags_path).select(*TAG_COLUMNS)
-        return self._with_base("tags", own)
+        return self._read("tags", self.tags_path, TAG_SCHEMA, TAG_COLUMNS)
 
     # -- writes ---------------------------------------------------------------
     def write_fact(self, df: DataFrame, mode: str) -> None:
@@ -115,6 +119,7 @@ class Warehouse:
         (df.repartitionByRange(n, "provider_id", "published_at", "id")
            .sortWithinPartitions("provider_id", "published_at")
            .write.mode(mode).partitionBy("provider_id").parquet(self.fact_path))
+        self.own["job_vacancies"] = True
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write a batch to its own folder and read it back (fixes its rows)."""
@@ -133,24 +138,25 @@ class Warehouse:
         self.write_fact(batch, "append")
         return batch.count()
 
-    def append_companies(self, rows: DataFrame) -> int:
-        batch = self.stage(conform(rows, COMPANY_SCHEMA), "companies")
-        batch.write.mode("append").parquet(self.companies_path)
-        return batch.count()
+    def append_companies(self, rows: DataFrame) -> None:
+        """Append new company rows (one job; the commit protocol makes it all or nothing)."""
+        conform(rows, COMPANY_SCHEMA).write.mode("append").parquet(self.companies_path)
+        self.own["companies"] = True
 
     def reload_companies(self, query) -> DataFrame:
         """Empty the company dimension, then fill it from ``query(emptied_companies)``."""
         empty = self.spark.createDataFrame([], COMPANY_SCHEMA)
         empty.write.mode("overwrite").parquet(self.companies_path)
         self.base.pop("companies", None)
+        self.own["companies"] = True
         batch = self.stage(conform(query(self.companies()), COMPANY_SCHEMA), "companies")
         batch.write.mode("overwrite").parquet(self.companies_path)
         return self.companies()
 
-    def append_tags(self, rows: DataFrame) -> int:
-        batch = self.stage(conform(rows, TAG_SCHEMA), "tags")
-        batch.write.mode("append").parquet(self.tags_path)
-        return batch.count()
+    def append_tags(self, rows: DataFrame) -> None:
+        """Append new tag rows (one job)."""
+        conform(rows, TAG_SCHEMA).write.mode("append").parquet(self.tags_path)
+        self.own["tags"] = True
 
     def insert_facts_if_absent(self, batch: DataFrame, order: list[str]) -> DataFrame:
         """Keyed insert: within the batch the first row per id wins; stored ids always win.

@@ -74,8 +74,8 @@ def load_dice(wh: Warehouse, records: DataFrame, budget: int = csv_records.DEFAU
     staged = wh.replace_staging(csv_records.truncate_columns(good), "dice_com_jobs")
     if gates:
         _gate([("staging_dice_com_jobs", staged, None)])
-    result.inserted["companies"] = wh.append_companies(dims.companies_distinct(staged, "organization", wh.companies()))
-    result.inserted["tags"] = wh.append_tags(dims.tags_bounded(staged, wh.tags()))
+    wh.append_companies(dims.companies_distinct(staged, "organization", wh.companies()))
+    wh.append_tags(dims.tags_bounded(staged, wh.tags()))
     facts = wh.facts()
     candidates = prov.dice_candidates(staged)
     candidates = new_rows_anti_join(candidates, facts.where(F.col("provider_id") == DICE), "page_url",
@@ -98,8 +98,8 @@ def load_jobtech(wh: Warehouse, lines: DataFrame, years=None, gates: bool = True
     staged = wh.replace_staging(jsonlines.json_paths_stage(lines), "jobtechdev_jobs")
     if gates:
         _gate([("staging_jobtechdev_jobs", staged, None)])
-    result.set_aside["null_published_at"] = staged.where(F.col("published_at").isNull()).count()
-    result.inserted["companies"] = wh.append_companies(
+    result.set_aside_rows["null_published_at"] = staged.where(F.col("published_at").isNull())
+    wh.append_companies(
         dims.companies_distinct(staged, "agency_name", wh.companies(), rank_col="file_year"))
     append_new_facts(wh, prov.jobtech_fact_rows(staged), result)
     if gates:
@@ -114,7 +114,7 @@ def load_github(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) -> L
     staged = wh.replace_staging(pages.github_stage(pages.kept_github_pages(landed_pages)), "github_jobs")
     if gates:
         _gate([("staging_github_jobs", staged, None)])
-    result.inserted["companies"] = wh.append_companies(
+    wh.append_companies(
         dims.companies_representative(staged, "company", wh.companies(), url_col="company_url"))
     append_new_facts(wh, prov.github_fact_rows(staged), result)
     if gates:
@@ -129,7 +129,7 @@ def load_landing(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) ->
     staged = wh.replace_staging(pages.landing_stage(pages.kept_landing_pages(landed_pages)), "landing_jobs")
     if gates:
         _gate([("staging_landing_jobs", staged, None)])
-    result.inserted["tags"] = wh.append_tags(dims.tags_unnested(staged, wh.tags()))
+    wh.append_tags(dims.tags_unnested(staged, wh.tags()))
     append_new_facts(wh, prov.landing_fact_rows(staged), result)
     if gates:
         _gate([("tags", wh.tags(), None), (f"job_vacancies:{LANDING}", wh.provider_facts(LANDING), None)])
@@ -145,9 +145,9 @@ def load_stackoverflow(wh: Warehouse, landed_feeds: DataFrame, gates: bool = Tru
         _gate([("staging_stackoverflow_jobs", staged, None)])
     fact_rows = prov.feed_fact_rows(staged)
     # Companies are named after the item with the greatest guid in binary order.
-    result.inserted["companies"] = wh.append_companies(
+    wh.append_companies(
         dims.companies_representative(staged, "company_name", wh.companies()))
-    result.inserted["tags"] = wh.append_tags(dims.tags_unnested(staged, wh.tags()))
+    wh.append_tags(dims.tags_unnested(staged, wh.tags()))
     append_new_facts(wh, fact_rows, result)
     if gates:
         _gate([("companies", wh.companies(), None), ("tags", wh.tags(), None),
@@ -180,10 +180,10 @@ def load_angel(wh: Warehouse, snapshots: DataFrame, run_ts) -> LoadResult:
     extracted = wh.stage(html.extract_fragments(latest), "angel_extracted")
     companies = html.html_company_extract(extracted)
     listings = prov.angel_listings(html.html_listing_extract(extracted), companies)
-    result.set_aside["documents_without_company"] = extracted.where(~F.col("has_company")).count()
-    result.set_aside["incomplete_listings"] = listings.where(~F.col("complete")).count()
+    result.set_aside_rows["documents_without_company"] = extracted.where(~F.col("has_company"))
+    result.set_aside_rows["incomplete_listings"] = listings.where(~F.col("complete"))
     complete = listings.where("complete")
-    result.inserted["companies"] = wh.append_companies(dims.companies_from_html(companies, wh.companies()))
-    result.inserted["tags"] = wh.append_tags(dims.tags_from_dot_text(complete, wh.tags()))
+    wh.append_companies(dims.companies_from_html(companies, wh.companies()))
+    wh.append_tags(dims.tags_from_dot_text(complete, wh.tags()))
     append_new_facts(wh, prov.angel_fact_rows(complete, run_ts), result)
     return result
