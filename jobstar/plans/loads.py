@@ -18,7 +18,7 @@ from jobstar.operators.keys import first_per_key, new_rows_anti_join
 from jobstar.operators.quality import gate, row_counts
 from jobstar.operators.warehouse import Warehouse, conform
 from jobstar.plans import providers as prov
-from jobstar.schemas import ANGEL, DICE, FACT_COLUMNS, FACT_SCHEMA, FEED, GITHUB, JOBTECH, LANDING
+from jobstar.schemas import DICE, FACT_COLUMNS, FACT_SCHEMA, FEED, GITHUB, JOBTECH, LANDING
 from jobstar.sources import csv_records, feeds, html, jsonlines, pages
 
 

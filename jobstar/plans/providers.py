@@ -23,7 +23,6 @@ from jobstar.functions.text import (
 from jobstar.functions.timestamps import date_to_timestamp
 from jobstar.operators.ids import dense_sequence
 from jobstar.operators.keys import first_per_key
-from jobstar.operators.warehouse import conform
 from jobstar.schemas import ANGEL, DICE, FACT_COLUMNS, FACT_SCHEMA, FEED, GITHUB, JOBTECH, LANDING
 
 # Frequency stored for the offset API's yearly gross salaries (spelling as stored).
@@ -240,8 +239,6 @@ def angel_vacancies(complete_listings: DataFrame, run_ts) -> DataFrame:
     return one_per_id(angel_fact_rows(complete_listings, run_ts))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["conform"]
-
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
