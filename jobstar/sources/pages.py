@@ -118,3 +118,24 @@ union all
 select 'landing_pages', fetch_id, cast(items as integer) from l
 where page_offset <= {LANDING_OFFSET_CAP} and items > 0 and (stop is null or page_offset < stop)
 """
+
+_GITHUB_ITEMS_SQL = """
+select unnest(from_json(body, '[{"title": "VARCHAR", "created_at": "VARCHAR"}]')) as it from github_pages
+"""
+
+# Creation texts of every landed posting (all pages, cut-off ignored).
+CTIME_TIMESTAMP_SQL = f"""
+with p as ({_GITHUB_ITEMS_SQL})
+select distinct it.created_at as created_text,
+       try_strptime(it.created_at, '%a %b %d %H:%M:%S UTC %Y') as created
+from p where it.created_at is not null
+"""
+
+# Titles of every landed posting; valid text never holds U+D800..U+DFFF, so the
+# replaced code points are U+0800..U+D7FF and everything above U+FFFF.
+UNICODE_SCRUB_SQL = f"""
+with p as ({_GITHUB_ITEMS_SQL})
+select distinct it.title as title,
+       regexp_replace(it.title, '[\\x{{0800}}-\\x{{D7FF}}\\x{{10000}}-\\x{{10FFFF}}]', '�', 'g') as scrubbed
+from p where it.title is not null
+"""

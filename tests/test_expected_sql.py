@@ -32,6 +32,8 @@ CASES = [
     (jobs.composite_slug, providers.COMPOSITE_SLUG_SQL),
     (jobs.provider_filter, jobs.PROVIDER_FILTER_SQL),
     (jobs.orphan_company_keys, analytics.ORPHAN_COMPANY_KEYS_SQL),
+    (jobs.ctime_timestamp_job, pages.CTIME_TIMESTAMP_SQL),
+    (jobs.unicode_scrub, pages.UNICODE_SCRUB_SQL),
 ]
 
 
