@@ -34,6 +34,7 @@ CASES = [
     (jobs.orphan_company_keys, analytics.ORPHAN_COMPANY_KEYS_SQL),
     (jobs.ctime_timestamp_job, pages.CTIME_TIMESTAMP_SQL),
     (jobs.unicode_scrub, pages.UNICODE_SCRUB_SQL),
+    (jobs.github_stage, pages.GITHUB_STAGE_SQL),
 ]
 
 
