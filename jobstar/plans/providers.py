@@ -284,3 +284,33 @@ def _composite_slug_sql() -> str:
 JOBTECH_VACANCIES_SQL = _jobtech_sql()
 CONTENT_HASH_ID_SQL = _content_hash_sql()
 COMPOSITE_SLUG_SQL = _composite_slug_sql()
+
+
+def _github_vacancies_sql() -> str:
+    from jobstar.functions.text import slug_sql
+    from jobstar.sources.pages import GITHUB_STAGED_WITH_ORDER_SQL
+    return f"""
+with s as ({GITHUB_STAGED_WITH_ORDER_SQL}),
+r as (select *, row_number() over (partition by id order by run_date, search, page, pos) as rn from s)
+select id, 'github_jobs' as provider_id, id as remote_id_on_provider, url as remote_url, location,
+       cast(null as varchar) as currency_code, {slug_sql('company')} as company_id, company as company_name, title,
+       description || chr(10) || how_to_apply as description, cast(null as varchar) as tags,
+       cast(null as decimal(18,2)) as salary, cast(null as decimal(18,2)) as salary_max,
+       cast(null as varchar) as salary_frequency, 0 as has_relocation_package, cast(null as timestamp) as expires_at,
+       created_at as published_at
+from r where rn = 1
+"""
+
+
+def _company_group_max_sql() -> str:
+    from jobstar.functions.text import slug_sql
+    from jobstar.sources.pages import GITHUB_STAGED_WITH_ORDER_SQL
+    return f"""
+with s as ({GITHUB_STAGED_WITH_ORDER_SQL})
+select {slug_sql('company')} as company_id, max(id) as max_id, max(company_url) as max_url
+from s where company is not null group by 1
+"""
+
+
+GITHUB_VACANCIES_SQL = _github_vacancies_sql()
+COMPANY_GROUP_MAX_SQL = _company_group_max_sql()

@@ -146,7 +146,7 @@ _GITHUB_SHAPE = "[{" + ", ".join(f'"{f}": "VARCHAR"' for f in _GITHUB_FIELDS) +
 _SCRUB_CLASS = "[\\x{0800}-\\x{D7FF}\\x{10000}-\\x{10FFFF}]"
 
 # Postings of kept pages, one per (search, run_date, id): the first by page and position.
-GITHUB_STAGE_SQL = f"""
+GITHUB_STAGED_WITH_ORDER_SQL = f"""
 with g as (select *, json_array_length(body) as items,
                   min(case when json_array_length(body) = 0 then page end) over (partition by search, run_date) as stop
            from github_pages),
@@ -155,7 +155,7 @@ kept as (select search, run_date, page, from_json(body, '{_GITHUB_SHAPE}') as ar
 items as (select search, run_date, page, unnest(arr) as it, unnest(range(len(arr))) as pos from kept),
 ranked as (select *, row_number() over (partition by search, run_date, it.id order by page, pos) as rn
            from items where it.id is not null)
-select search, run_date, it.id as id, it.type as type, it.url as url,
+select search, run_date, page, pos, it.id as id, it.type as type, it.url as url,
        try_strptime(it.created_at, '%a %b %d %H:%M:%S UTC %Y') as created_at, it.company as company,
        it.company_url as company_url, it.location as location,
        regexp_replace(it.title, '{_SCRUB_CLASS}', '�', 'g') as title,
@@ -163,3 +163,9 @@ select search, run_date, it.id as id, it.type as type, it.url as url,
        it.how_to_apply as how_to_apply, it.company_logo as company_logo
 from ranked where rn = 1
 """
+
+GITHUB_STAGE_SQL = f"""
+select search, run_date, id, type, url, created_at, company, company_url, location, title, description,
+       how_to_apply, company_logo
+from ({GITHUB_STAGED_WITH_ORDER_SQL})
+"""

@@ -35,6 +35,8 @@ CASES = [
     (jobs.ctime_timestamp_job, pages.CTIME_TIMESTAMP_SQL),
     (jobs.unicode_scrub, pages.UNICODE_SCRUB_SQL),
     (jobs.github_stage, pages.GITHUB_STAGE_SQL),
+    (jobs.github_vacancies, providers.GITHUB_VACANCIES_SQL),
+    (jobs.company_group_max, providers.COMPANY_GROUP_MAX_SQL),
 ]
 
 
