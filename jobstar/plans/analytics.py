@@ -261,3 +261,21 @@ from job_vacancies v where v.company_id is not null
   and not exists (select 1 from companies c where c.id = v.company_id)
 group by all
 """
+
+
+def _relocation_by_country_sql() -> str:
+    from jobstar.plans.providers import LANDING_VACANCIES_SQL
+    from jobstar.sources.pages import LANDING_STAGED_WITH_ORDER_SQL
+    return f"""
+with v as ({LANDING_VACANCIES_SQL}),
+s as (select cast(id as varchar) as id, country_code,
+             row_number() over (partition by id order by run_date, market, page_offset, pos) as rn
+      from ({LANDING_STAGED_WITH_ORDER_SQL})),
+j as (select v.has_relocation_package, s.country_code from v left join s on v.id = s.id and s.rn = 1)
+select country_code, count(*) filter (where has_relocation_package = 1) as relocating, count(*) as postings,
+       cast(count(*) filter (where has_relocation_package = 1) as double) / count(*) as share
+from j group by country_code
+"""
+
+
+RELOCATION_POSTINGS_BY_COUNTRY_SQL = _relocation_by_country_sql()

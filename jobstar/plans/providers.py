@@ -314,3 +314,24 @@ from s where company is not null group by 1
 
 GITHUB_VACANCIES_SQL = _github_vacancies_sql()
 COMPANY_GROUP_MAX_SQL = _company_group_max_sql()
+
+
+def _landing_vacancies_sql() -> str:
+    from jobstar.sources.pages import LANDING_STAGED_WITH_ORDER_SQL
+    blank = "chr(10) || chr(10)"
+    return f"""
+with s as ({LANDING_STAGED_WITH_ORDER_SQL}),
+r as (select *, row_number() over (partition by id order by run_date, market, page_offset, pos) as rn from s)
+select cast(id as varchar) as id, 'landing_jobs' as provider_id, cast(id as varchar) as remote_id_on_provider,
+       url as remote_url, city || ', ' || country_name as location, currency_code,
+       cast(company_id as varchar) as company_id, cast(null as varchar) as company_name, title,
+       'Type: ' || type || {blank} || role_description || {blank} || main_requirements || {blank}
+           || nice_to_have || {blank} || perks as description,
+       tags, gross_salary_low as salary, gross_salary_high as salary_max, 'anually' as salary_frequency,
+       relocation_paid as has_relocation_package, cast(expires_at as timestamp) as expires_at,
+       created_at as published_at
+from r where rn = 1
+"""
+
+
+LANDING_VACANCIES_SQL = _landing_vacancies_sql()

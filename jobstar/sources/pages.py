@@ -169,3 +169,42 @@ select search, run_date, id, type, url, created_at, company, company_url, locati
        how_to_apply, company_logo
 from ({GITHUB_STAGED_WITH_ORDER_SQL})
 """
+
+_LANDING_SHAPE = ('[{"id": "BIGINT", "city": "VARCHAR", "company_id": "BIGINT", "country_code": "VARCHAR", '
+                  '"country_name": "VARCHAR", "currency_code": "VARCHAR", "expires_at": "VARCHAR", '
+                  '"main_requirements": "VARCHAR", "nice_to_have": "VARCHAR", "perks": "VARCHAR", '
+                  '"referral_value": "VARCHAR", "relocation_paid": "BOOLEAN", "role_description": "VARCHAR", '
+                  '"title": "VARCHAR", "created_at": "VARCHAR", "updated_at": "VARCHAR", "published_at": "VARCHAR", '
+                  '"type": "VARCHAR", "remote": "BOOLEAN", "tags": ["VARCHAR"], "url": "VARCHAR", '
+                  '"gross_salary_low": "DECIMAL(18,2)", "gross_salary_high": "DECIMAL(18,2)"}]')
+
+
+def _wall_sql(x: str) -> str:
+    return f"try_cast(regexp_replace(trim({x}), '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') as timestamp)"
+
+
+# Postings of kept offset pages, one per (market, run_date, id): the first by offset and position.
+LANDING_STAGED_WITH_ORDER_SQL = f"""
+with l as (select *, json_array_length(body) as items,
+                  min(case when json_array_length(body) = 0 then page_offset end) over (partition by market, run_date) as stop
+           from landing_pages),
+kept as (select market, run_date, page_offset, from_json(body, '{_LANDING_SHAPE}') as arr from l
+         where page_offset <= {LANDING_OFFSET_CAP} and items > 0 and (stop is null or page_offset < stop)),
+items as (select market, run_date, page_offset, unnest(arr) as it, unnest(range(len(arr))) as pos from kept),
+ranked as (select *, row_number() over (partition by market, run_date, it.id order by page_offset, pos) as rn
+           from items where it.id is not null)
+select market, run_date, page_offset, pos, it.id as id, it.city as city, it.company_id as company_id,
+       it.country_code as country_code, it.country_name as country_name, it.currency_code as currency_code,
+       try_cast(it.expires_at as date) as expires_at, it.main_requirements as main_requirements,
+       it.nice_to_have as nice_to_have, it.perks as perks, it.referral_value as referral_value,
+       case when it.relocation_paid then 1 else 0 end as relocation_paid, it.role_description as role_description,
+       it.title as title, {_wall_sql('it.created_at')} as created_at, {_wall_sql('it.updated_at')} as updated_at,
+       {_wall_sql('it.published_at')} as published_at, it.type as type,
+       case when it.remote then 1 else 0 end as remote, array_to_string(it.tags, ',') as tags, it.url as url,
+       it.gross_salary_low as gross_salary_low, it.gross_salary_high as gross_salary_high
+from ranked where rn = 1
+"""
+
+LANDING_STAGE_SQL = f"""
+select * exclude (page_offset, pos) from ({LANDING_STAGED_WITH_ORDER_SQL})
+"""

@@ -37,6 +37,9 @@ CASES = [
     (jobs.github_stage, pages.GITHUB_STAGE_SQL),
     (jobs.github_vacancies, providers.GITHUB_VACANCIES_SQL),
     (jobs.company_group_max, providers.COMPANY_GROUP_MAX_SQL),
+    (jobs.landing_stage, pages.LANDING_STAGE_SQL),
+    (jobs.landing_vacancies, providers.LANDING_VACANCIES_SQL),
+    (jobs.relocation_postings_by_country, analytics.RELOCATION_POSTINGS_BY_COUNTRY_SQL),
 ]
 
 
