@@ -254,12 +254,13 @@ def insert_if_absent(spark, d):
     wh = open_warehouse(spark, d, "insert-if-absent")
     batch = prov.landing_fact_rows(_landing_staged(spark, d))
     order = prov.order_columns(batch)
-    stored = wh.facts().select("id", F.col("title").alias("stored_title"))
+    stored = wh.facts().select("id", F.col("title").alias("stored_title"), F.lit(True).alias("_stored"))
     from jobstar.operators.keys import first_per_key
     first = first_per_key(batch.where(F.col("id").isNotNull()), ["id"], order)
+    was_stored = F.col("_stored").isNotNull()
     view = (first.select("id", "title").join(stored, "id", "left")
-            .select("id", F.col("stored_title").isNotNull().alias("was_stored"),
-                    F.when(F.col("stored_title").isNotNull(), F.col("stored_title")).otherwise(F.col("title")).alias("title")))
+            .select("id", was_stored.alias("was_stored"),
+                    F.when(was_stored, F.col("stored_title")).otherwise(F.col("title")).alias("title")))
     view = wh.stage(view, "insert_if_absent_view")
     wh.insert_facts_if_absent(batch.select(*FACT_COLUMNS, *order), order)
     return view

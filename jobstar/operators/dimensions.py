@@ -123,3 +123,18 @@ def tags_from_dot_text(listings: DataFrame, tags: DataFrame | None, tag_text_col
             .select(F.explode(dot_tags_array(F.col(tag_text_col))).alias("tag"))
             .distinct())
     return _minus_stored_tags(rows, tags)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+def _tags_unnested_sql() -> str:
+    from jobstar.sources.pages import LANDING_STAGE_SQL
+    return f"""
+with s as ({LANDING_STAGE_SQL}),
+t as (select distinct tok as tag from s, unnest(string_split(s.tags, ',')) as u(tok)
+      where s.tags is not null and s.tags <> '' and length(tok) <= {TAG_MAX_CHARS})
+select tag from t where not exists (select 1 from tags where tags.tag = t.tag)
+"""
+
+
+TAGS_UNNESTED_SQL = _tags_unnested_sql()

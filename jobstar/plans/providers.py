@@ -335,3 +335,14 @@ from r where rn = 1
 
 
 LANDING_VACANCIES_SQL = _landing_vacancies_sql()
+
+
+def _insert_if_absent_sql() -> str:
+    return f"""
+with v as ({LANDING_VACANCIES_SQL})
+select v.id, jv.id is not null as was_stored, case when jv.id is not null then jv.title else v.title end as title
+from v left join job_vacancies jv on jv.id = v.id
+"""
+
+
+INSERT_IF_ABSENT_SQL = _insert_if_absent_sql()

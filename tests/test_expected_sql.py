@@ -3,7 +3,7 @@ import os
 import pytest
 
 from jobstar import jobs
-from jobstar.operators import quality
+from jobstar.operators import dimensions, quality
 from jobstar.plans import analytics, export, providers
 from jobstar.sources import jsonlines, pages
 from tests.expected_sql import duck, rows_of_spark, rows_of_sql
@@ -40,6 +40,8 @@ CASES = [
     (jobs.landing_stage, pages.LANDING_STAGE_SQL),
     (jobs.landing_vacancies, providers.LANDING_VACANCIES_SQL),
     (jobs.relocation_postings_by_country, analytics.RELOCATION_POSTINGS_BY_COUNTRY_SQL),
+    (jobs.tags_unnested, dimensions.TAGS_UNNESTED_SQL),
+    (jobs.insert_if_absent, providers.INSERT_IF_ABSENT_SQL),
 ]
 
 
