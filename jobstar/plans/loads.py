@@ -187,3 +187,18 @@ def load_angel(wh: Warehouse, snapshots: DataFrame, run_ts) -> LoadResult:
     wh.append_tags(dims.tags_from_dot_text(complete, wh.tags()))
     append_new_facts(wh, prov.angel_fact_rows(complete, run_ts), result)
     return result
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+# A load appends the provider's fact rows whose id is not stored yet.
+
+def _new_rows_sql(fact_rows_sql: str) -> str:
+    return f"""
+with v as ({fact_rows_sql})
+select * from v where not exists (select 1 from job_vacancies j where j.id = v.id)
+"""
+
+
+LOAD_JOBTECH_SQL = _new_rows_sql(prov.JOBTECH_VACANCIES_SQL)
+LOAD_GITHUB_SQL = _new_rows_sql(prov.GITHUB_VACANCIES_SQL)
+LOAD_LANDING_SQL = _new_rows_sql(prov.LANDING_VACANCIES_SQL)

@@ -4,7 +4,7 @@ import pytest
 
 from jobstar import jobs
 from jobstar.operators import dimensions, quality
-from jobstar.plans import analytics, export, providers
+from jobstar.plans import analytics, export, loads, providers
 from jobstar.sources import jsonlines, pages
 from tests.expected_sql import duck, rows_of_spark, rows_of_sql
 
@@ -42,6 +42,10 @@ CASES = [
     (jobs.relocation_postings_by_country, analytics.RELOCATION_POSTINGS_BY_COUNTRY_SQL),
     (jobs.tags_unnested, dimensions.TAGS_UNNESTED_SQL),
     (jobs.insert_if_absent, providers.INSERT_IF_ABSENT_SQL),
+    (jobs.load_jobtech, loads.LOAD_JOBTECH_SQL),
+    (jobs.yearly_backfill, loads.LOAD_JOBTECH_SQL),
+    (jobs.load_github, loads.LOAD_GITHUB_SQL),
+    (jobs.load_landing, loads.LOAD_LANDING_SQL),
 ]
 
 
