@@ -138,3 +138,24 @@ select tag from t where not exists (select 1 from tags where tags.tag = t.tag)
 
 
 TAGS_UNNESTED_SQL = _tags_unnested_sql()
+
+
+def _github_groups_sql() -> str:
+    from jobstar.functions.text import slug_sql
+    from jobstar.sources.pages import GITHUB_STAGED_WITH_ORDER_SQL
+    return f"""
+with s as ({GITHUB_STAGED_WITH_ORDER_SQL}),
+k as (select {slug_sql('company')} as company_id, id as pid, company, company_url from s where company is not null),
+g as (select company_id, max(pid) as max_id, max(company_url) as max_url from k group by company_id)
+select g.company_id, g.max_id, g.max_url,
+       (select min(k.company) from k where k.company_id = g.company_id and k.pid = g.max_id) as name
+from g
+"""
+
+
+REPRESENTATIVE_JOIN_BACK_SQL = f"select company_id, max_id, name from ({_github_groups_sql()})"
+
+COMPANIES_REPRESENTATIVE_SQL = f"""
+select company_id as id, name, max_url as remote_url from ({_github_groups_sql()}) g
+where not exists (select 1 from companies c where c.id = g.company_id)
+"""

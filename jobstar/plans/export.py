@@ -123,3 +123,14 @@ select v.id as objectID, v.provider_id, v.remote_id_on_provider, v.remote_url, v
 from job_vacancies v cross join d left join companies c on v.company_id = c.id
 where v.published_at >= d.lo and v.published_at < d.lo + interval 1 day
 """
+
+SEARCH_EXPORT_SQL = """
+with d as (select cast(max(published_at) as date) as last_day from job_vacancies)
+select cast(v.published_at as date) as export_day, v.id as objectID, v.provider_id, v.remote_id_on_provider,
+       v.remote_url, v.location, v.currency_code, v.company_id, v.company_name, v.title, v.description, v.tags,
+       v.salary, v.salary_max, v.salary_frequency, v.has_relocation_package, v.expires_at, v.published_at,
+       c.id as child_company_id, c.name as child_company_name, c.remote_url as child_company_remote_url
+from job_vacancies v cross join d left join companies c on v.company_id = c.id
+where v.published_at >= cast(d.last_day - interval 6 day as timestamp)
+  and v.published_at < cast(d.last_day + interval 1 day as timestamp)
+"""

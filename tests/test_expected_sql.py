@@ -46,6 +46,9 @@ CASES = [
     (jobs.yearly_backfill, loads.LOAD_JOBTECH_SQL),
     (jobs.load_github, loads.LOAD_GITHUB_SQL),
     (jobs.load_landing, loads.LOAD_LANDING_SQL),
+    (jobs.representative_join_back, dimensions.REPRESENTATIVE_JOIN_BACK_SQL),
+    (jobs.companies_representative, dimensions.COMPANIES_REPRESENTATIVE_SQL),
+    (jobs.search_export, export.SEARCH_EXPORT_SQL),
 ]
 
 
