@@ -91,3 +91,50 @@ def truncate_columns(staged: DataFrame, widths: dict[str, int] = DICE_WIDTHS) ->
 def distinct_rows(staged: DataFrame, columns: list[str] = DICE_STAGE_COLUMNS) -> DataFrame:
     """Whole-row de-duplication with the number of copies of each distinct row."""
     return staged.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+def _field_sql(i: int) -> str:
+    f = f"f[{i + 1}]"
+    value = (f"case when length({f}) >= 2 and starts_with({f}, '\"') and ends_with({f}, '\"') "
+             f"then replace({f}[2:length({f}) - 1], '\"\"', '\"') else {f} end")
+    return f"nullif({value}, '')"
+
+
+_CLASSIFIED_SQL = f"""
+with t as (select record_id, file_name, regexp_extract_all(record, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) as f
+           from dice_records),
+c as (select record_id, file_name, len(f) as n, {", ".join(f"{_field_sql(i)} as {c}" for i, c in enumerate(DICE_STAGE_COLUMNS))}
+      from t)
+select *, case when n <> {len(DICE_STAGE_COLUMNS)} then 'field_count'
+               when date_added is not null and (not regexp_full_match(date_added, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                    or try_strptime(date_added, '%m/%d/%Y') is null) then 'bad_date' end as reason
+from c
+"""
+
+CSV_STAGE_SQL = f"""
+select record_id, {", ".join("cast(try_strptime(date_added, '%m/%d/%Y') as date) as date_added" if c == "date_added"
+                              else c for c in DICE_STAGE_COLUMNS)}
+from ({_CLASSIFIED_SQL}) where reason is null
+"""
+
+CSV_REJECT_BUDGET_SQL = f"select record_id, file_name, reason from ({_CLASSIFIED_SQL}) where reason is not null"
+
+DISTINCT_ROWS_SQL = f"""
+select {", ".join(DICE_STAGE_COLUMNS)}, count(*) as copies from ({CSV_STAGE_SQL}) group by all
+"""
+
+PROVIDER_SCOPED_ANTI_JOIN_SQL = f"""
+select s.record_id, s.page_url from ({CSV_STAGE_SQL}) s
+where s.page_url is not null and not exists (
+    select 1 from job_vacancies j where j.provider_id = 'dice_com' and j.remote_id_on_provider = s.page_url)
+"""
+
+SEQUENTIAL_IDS_SQL = f"""
+with new as (select distinct page_url from ({PROVIDER_SCOPED_ANTI_JOIN_SQL})),
+m as (select coalesce(max(cast(regexp_extract(id, '^([0-9]+)-dice_com$', 1) as hugeint)), 0) as m
+      from job_vacancies where provider_id = 'dice_com' and regexp_full_match(id, '[0-9]+-dice_com')),
+r as (select page_url, m.m + row_number() over (order by page_url) as n from new, m)
+select page_url, cast(n as bigint) as n, cast(n as varchar) || '-dice_com' as id from r
+"""

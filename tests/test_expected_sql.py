@@ -5,7 +5,7 @@ import pytest
 from jobstar import jobs
 from jobstar.operators import dimensions, quality
 from jobstar.plans import analytics, export, loads, providers
-from jobstar.sources import jsonlines, pages
+from jobstar.sources import csv_records, jsonlines, pages
 from tests.expected_sql import duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -49,6 +49,11 @@ CASES = [
     (jobs.representative_join_back, dimensions.REPRESENTATIVE_JOIN_BACK_SQL),
     (jobs.companies_representative, dimensions.COMPANIES_REPRESENTATIVE_SQL),
     (jobs.search_export, export.SEARCH_EXPORT_SQL),
+    (jobs.csv_stage, csv_records.CSV_STAGE_SQL),
+    (jobs.csv_reject_budget, csv_records.CSV_REJECT_BUDGET_SQL),
+    (jobs.distinct_rows, csv_records.DISTINCT_ROWS_SQL),
+    (jobs.provider_scoped_anti_join, csv_records.PROVIDER_SCOPED_ANTI_JOIN_SQL),
+    (jobs.sequential_ids, csv_records.SEQUENTIAL_IDS_SQL),
 ]
 
 
