@@ -1,9 +1,9 @@
 """Runnable jobs over a folder of input tables (``<dir>/<table>.parquet``).
 
 Each job takes ``(spark, tables_dir)`` plus optional parameters and returns a
-DataFrame.  Jobs that write (loads, exports, staging) first restore a private copy
-of the stored warehouse under the session's checkpoint folder, so the input folder
-is only ever read.  Parameters left unset are taken from the data (for example the
+DataFrame.  Jobs that write (loads, exports, staging) work in a private warehouse under the
+session's checkpoint folder, layered over the stored tables, so the input folder is
+only ever read and never copied.  Parameters left unset are taken from the data (for example the
 latest publication day), which keeps every job runnable with no arguments.
 """
 
