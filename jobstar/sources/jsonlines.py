@@ -90,3 +90,16 @@ JSON_PATHS_STAGE_SQL = f"select line_id, file_year, {_paths_sql_columns()} from
 DATED_PATH_SCAN_SQL = """
 select line_id, file_year, line from jobtech_lines where file_year = (select max(file_year) from jobtech_lines)
 """
+
+
+def _auto_sql() -> str:
+    cols = []
+    for _, key in JOBTECH_PATHS:
+        name = key.lower()
+        match = f"list_filter(json_keys(line), lambda k: lower(k) = '{name}')[1]"
+        cols.append(f"json_extract_string(line, '$.\"' || {match} || '\"') as {name}")
+    return f"select line_id, {', '.join(cols)} from jobtech_lines"
+
+
+# Keys matched to column names ignoring case (the first matching key wins).
+JSON_AUTO_STAGE_SQL = _auto_sql()

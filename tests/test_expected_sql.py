@@ -54,6 +54,7 @@ CASES = [
     (jobs.distinct_rows, csv_records.DISTINCT_ROWS_SQL),
     (jobs.provider_scoped_anti_join, csv_records.PROVIDER_SCOPED_ANTI_JOIN_SQL),
     (jobs.sequential_ids, csv_records.SEQUENTIAL_IDS_SQL),
+    (jobs.json_auto_stage, jsonlines.JSON_AUTO_STAGE_SQL),
 ]
 
 
