@@ -179,18 +179,20 @@ class PostingCounter:
     """Running counts of distinct postings per provider and publication day.
 
     The set of counted ids is the state (one row per posting, first arrival's
-    publication time); each batch's unseen ids are added and the counts of the days
-    they fall on are recomputed from that state, so late postings update old days.
+    publication time), stored partitioned by publication day.  Each batch's unseen
+    ids are added, and only the days they fall on are recounted, reading only those
+    days' state partitions; a replayed batch recounts the same days to the same
+    values, and late postings update old days.
     """
 
-    SEEN_SCHEMA = "provider_id string, id string, published_at timestamp_ntz"
+    SEEN_SCHEMA = "provider_id string, id string, published_at timestamp_ntz, day date"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.seen_path = f"{root}/seen"
         self.counts_path = f"{root}/counts"
-        spark.createDataFrame([], self.SEEN_SCHEMA).write.mode("overwrite").parquet(self.seen_path)
+        spark.createDataFrame([], self.SEEN_SCHEMA).write.mode("overwrite").partitionBy("day").parquet(self.seen_path)
         (spark.createDataFrame([], "provider_id string, day date, postings bigint")
          .write.mode("overwrite").partitionBy("day").parquet(self.counts_path))
 
@@ -203,21 +205,22 @@ class PostingCounter:
 
     def add(self, postings: DataFrame) -> None:
         """Add one batch of (provider_id, id, published_at, order columns...) rows."""
-        order = prov.order_columns(postings)
         from jobstar.operators.keys import first_per_key
+        order = prov.order_columns(postings)
         first = first_per_key(postings.where(F.col("id").isNotNull()), ["provider_id", "id"], order) \
-            .select("provider_id", "id", "published_at")
+            .select("provider_id", "id", "published_at", F.col("published_at").cast("date").alias("day"))
         # Fix the batch's unseen ids in a folder of their own before the state changes.
         batch_path = f"{self.root}/batches/{uuid.uuid4().hex[:12]}"
-        first.join(self.seen(), ["provider_id", "id"], "left_anti").write.parquet(batch_path)
+        first.join(self.seen().select("provider_id", "id"), ["provider_id", "id"], "left_anti").write.parquet(batch_path)
         new = self.spark.read.schema(self.SEEN_SCHEMA).parquet(batch_path)
         if new.isEmpty():
             return
-        new.write.mode("append").parquet(self.seen_path)
-        days = new.where(F.col("published_at").isNotNull()).select(F.col("published_at").cast("date").alias("day")).distinct()
-        fresh = (self.seen().where(F.col("published_at").isNotNull())
-                 .withColumn("day", F.col("published_at").cast("date"))
-                 .join(days, "day", "left_semi")
+        new.write.mode("append").partitionBy("day").parquet(self.seen_path)
+        # Touched days are a distinct list of dates: bounded by the calendar, not by the data.
+        days = [r[0] for r in new.where(F.col("day").isNotNull()).select("day").distinct().collect()]
+        if not days:
+            return
+        fresh = (self.seen().where(F.col("day").isin(days))
                  .groupBy("provider_id", "day").agg(F.count(F.lit(1)).alias("postings")))
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
