@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from jobstar.llm import words as W
+from jobstar.llm.components import components
 from jobstar.llm.tables import stored
-from jobstar.operators.graph import connected_components
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -156,23 +156,18 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     texts = stored(source.select(text_node(F.col("text")).alias("node"), "text").join(wanted, "node").dropDuplicates(["node"]), "candidates")
 
     links = stored(_verified(_to_leader(members, F.col("node")), texts), "links")
-    labels = _labels(links)
+    labels = components(links)
     for candidates in (lambda m: _to_leader(m, F.xxhash64("node", "bucket")), _open_pairs):
         labelled = members.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         more = stored(_verified(candidates(labelled), texts), "links")
         if not more.isEmpty():
             links = links.unionByName(more)
-            labels = _labels(links)
+            labels = components(links)
     labelled = nodes.select("node", "first").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = labelled.groupBy("label").agg(F.min("first").alias("class_id"))
     return labelled.join(least, "label").select("node", "first", "class_id")
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    """The least node of each linked node's component."""
-    return connected_components(links.select(F.col("src").alias("node")), links)
-
-
 def _open_pairs(members: DataFrame) -> DataFrame:
     """All pairs of a bucket whose members are in different classes."""
     mixed = members.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from jobstar.llm import anchors, bagminhash, byte_windows, line_windows, tiling, words
+from jobstar.llm.components import components
 
 DOCS = "doc_id long, text string"
 
@@ -166,3 +167,10 @@ def test_contamination(spark, monkeypatch):
         assert sorted((r["doc_id"], r["item_id"]) for r in tiling.contamination(frame, tests).collect()) == want
         assert sorted(r["doc_id"] for r in tiling.drop_contaminated(frame, tests).collect()) == [2, 3, 4, 5]
     assert tiling.contamination(frame, tests.limit(0)).count() == 0
+
+
+def test_components(spark):
+    chain = [(i, i + 1) for i in range(40)] + [(50, 51), (52, 51), (60, 60)]
+    got = components(spark.createDataFrame(chain, "src long, dst long")).collect()
+    want = {i: 0 for i in range(41)} | {50: 50, 51: 50, 52: 50, 60: 60}
+    assert {r["node"]: r["label"] for r in got} == want and len(got) == len(want)
