@@ -28,7 +28,7 @@ RULES = {
     "few_words": 0,         # under 50 words
     "repeated_windows": 1,  # over half of the words lie in repeated three-word windows
     "symbols": 2,           # over one markup symbol for every ten words
-    "repeated_lines": 3,    # over 30 percent of the lines repeat an earlier line
+    "repeated_lines": 3,    # over half of the lines repeat an earlier line
     "no_letters": 4,        # over 20 percent of the words have no letter
     "abusive": 5,           # two or more insults, and at least one for every 500 words
 }
@@ -87,7 +87,7 @@ def _failed(m: Column) -> Column:
         "few_words": m["n_words"] < 50,
         "repeated_windows": 100 * m["n_repeat_words"] > 50 * m["n_words"],
         "symbols": 10 * m["n_symbols"] > m["n_words"],
-        "repeated_lines": 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+        "repeated_lines": 2 * m["n_dup_lines"] > m["n_lines"],
         "no_letters": 10 * m["n_letter_words"] < 8 * m["n_words"],
         "abusive": (m["n_abusive"] >= 2) & (500 * m["n_abusive"] >= m["n_words"]),
     }
