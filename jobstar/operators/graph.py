@@ -105,18 +105,13 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = PAGER
 
     ranks = reliable_checkpoint(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     lost = n_dangling / n
-    rounds = 0
     while True:
         for _ in range(block - 1):
             ranks, lost = advance(ranks, lost), next_lost(lost)
         previous = reliable_checkpoint(ranks)
         ranks, lost = advance(previous, lost), next_lost(lost)
         ranks = reliable_checkpoint(ranks)
-        rounds += 1
         delta = (ranks.join(previous.select("node", F.col("rank").alias("_old")), "node")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
         if delta is None or delta < tol:
-            import os
-            if os.environ.get("JOBSTAR_DEBUG"):
-                print("pagerank blocks", rounds)
             return ranks

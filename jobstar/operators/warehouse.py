@@ -24,7 +24,7 @@ from jobstar.schemas import (
     TAG_COLUMNS,
     TAG_SCHEMA,
 )
-from jobstar.session import prepare
+from jobstar.session import path_exists, prepare
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -75,7 +75,8 @@ class Warehouse:
         repeat across the layers because every insert anti-joins the combined keys, so
         nothing is copied, whatever the size of the stored fact.
         """
-        self.own = {"job_vacancies": False, "companies": False, "tags": False}
+        # What an earlier session added to this folder still counts.
+        self.own = {name: path_exists(self.spark, f"{self.root}/{name}") for name in ("job_vacancies", "companies", "tags")}
         self.base = {"job_vacancies": conform(job_vacancies, FACT_SCHEMA),
                      "companies": conform(companies, COMPANY_SCHEMA),
                      "tags": conform(tags, TAG_SCHEMA)}
@@ -113,10 +114,9 @@ class Warehouse:
     # -- writes ---------------------------------------------------------------
     def write_fact(self, df: DataFrame, mode: str) -> None:
         """Write fact rows by provider partition, sorted by publication time within it."""
-        # Range partitions on (provider, time) spread a large provider over many tasks
-        # while each task still writes few, time-clustered files per provider folder.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (df.repartitionByRange(n, "provider_id", "published_at", "id")
+        # Adaptive execution splits a large provider over many tasks, while each task still
+        # writes few files, sorted by time, per provider folder.
+        (df.hint("rebalance", "provider_id")
            .sortWithinPartitions("provider_id", "published_at")
            .write.mode(mode).partitionBy("provider_id").parquet(self.fact_path))
         self.own["job_vacancies"] = True

@@ -71,19 +71,13 @@ def export_documents(facts: DataFrame, companies: DataFrame, first_day: dt.date,
 def write_days(docs: DataFrame, out_dir: str) -> None:
     """Write documents as JSON Lines under ``export_day=`` folders, replacing only those days.
 
-    Dynamic partition overwrite leaves every other day's folder untouched.  Range
-    partitions on (day, objectID) let a large day be written by many tasks.
+    Dynamic partition overwrite leaves every other day's folder untouched.  Adaptive
+    execution splits a large day over many tasks and joins small ones.
     """
     docs = docs.withColumn("export_day", F.col("published_at").cast("date"))
-    spark = docs.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (docs.repartitionByRange(n, "export_day", "objectID").write.mode("overwrite").partitionBy("export_day")
-         .option("ignoreNullFields", "false").option("timestampNTZFormat", NTZ_JSON_FORMAT).json(out_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (docs.hint("rebalance", "export_day").write.mode("overwrite").partitionBy("export_day")
+     .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
+     .option("timestampNTZFormat", NTZ_JSON_FORMAT).json(out_dir))
 
 
 def read_export(spark, out_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:

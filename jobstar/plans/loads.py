@@ -44,7 +44,7 @@ def _gate(checks):
     gate(row_counts(checks))
 
 
-def append_new_facts(wh: Warehouse, fact_rows: DataFrame, result: LoadResult, extra_filter=None) -> DataFrame:
+def append_new_facts(wh: Warehouse, fact_rows: DataFrame, result: LoadResult, extra_filter=None, before_append=None) -> DataFrame:
     """First row per id by the ordering columns, minus stored ids, staged then appended."""
     order = prov.order_columns(fact_rows)
     # Rows without an id are kept aside as a plan and counted only when asked for.
@@ -54,6 +54,8 @@ def append_new_facts(wh: Warehouse, fact_rows: DataFrame, result: LoadResult, ex
         first = extra_filter(first)
     new = new_rows_anti_join(first, wh.facts(), "id").rows
     staged = wh.stage(conform(new, FACT_SCHEMA), "job_vacancies")
+    if before_append is not None:
+        before_append(staged)
     wh.write_fact(staged, "append")
     result.inserted["job_vacancies"] = staged.count()
     result.rows = staged
@@ -66,8 +68,9 @@ def load_dice(wh: Warehouse, records: DataFrame, budget: int = csv_records.DEFAU
               gates: bool = True) -> LoadResult:
     """Load a CSV export: reject budget, companies, bounded tags, then numbered postings."""
     result = LoadResult(rows=None)
-    # Records are parsed once: the classified records are written, then counted and split.
-    classified = wh.replace_staging(csv_records.classify_dice_records(records), "dice_com_records")
+    # Records are parsed once, into a folder of this run, so a load over the reject budget
+    # leaves every table as it was.
+    classified = wh.stage(csv_records.classify_dice_records(records), "dice_com_records")
     rejects = classified.where(F.col("_reject_reason").isNotNull())
     result.set_aside["rejects"] = csv_records.check_reject_budget(rejects, budget)
     good = classified.where(F.col("_reject_reason").isNull()).select("record_id", "file_name", *csv_records.DICE_STAGE_COLUMNS)

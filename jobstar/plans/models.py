@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from jobstar.functions.text import skills_of
 from jobstar.operators.keys import first_per_key
 
+# Tokens are hashed to this many features, so no vocabulary is gathered.
+FEATURES = 1 << 18
 TOKEN_PATTERN = "[^\\p{L}0-9_]+"
 
 # Word stems that postings use to announce relocation help.
@@ -75,7 +77,7 @@ def relocation_classifier(vacancies: DataFrame, staged: DataFrame, seed: int = 7
     """Logistic regression on relocation cues and categorical fields; scores held-out postings."""
     data = relocation_features(vacancies, staged).withColumn("_train", holdout_flag(F.col("id")))
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
+        HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=FEATURES),
         LogisticRegression(featuresCol="features", labelCol="_label", maxIter=200, regParam=0.05),
     ])
     train = data.where("_train").withColumn("_label", F.col("label").cast("double"))
@@ -107,8 +109,8 @@ def salary_estimator(staged: DataFrame) -> DataFrame:
         holdout_flag(F.col("id")).alias("_train"),
     )
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
-        LinearRegression(featuresCol="features", labelCol="_label", maxIter=100, regParam=0.05, elasticNetParam=0.0),
+        HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=FEATURES),
+        LinearRegression(featuresCol="features", labelCol="_label", solver="l-bfgs", maxIter=100, regParam=0.05, elasticNetParam=0.0),
     ])
     model = pipe.fit(data.where("_train"))
     scored = model.transform(data.where("not _train"))
@@ -122,13 +124,13 @@ def title_words(title) -> F.Column:
     return F.array_distinct(F.filter(words, lambda w: F.length(w) >= 2))
 
 
-def skill_suggestion(tagged: DataFrame, untagged: DataFrame, k: int = 3, min_support: int = 2) -> DataFrame:
+def skill_suggestion(tagged: DataFrame, untagged: DataFrame, k: int = 3) -> DataFrame:
     """Top-k skills for untagged postings by naive-Bayes style evidence from title words.
 
     From tagged postings, count (word, skill) co-occurrences and word and skill
     frequencies (all partial aggregations).  A candidate skill's score for a posting
     is the sum over its title words of log P(skill | word) / P(skill) (pointwise
-    mutual information), using pairs seen at least ``min_support`` times.  The
+    mutual information) over every pair that was seen.  The
     per-posting ranking keeps the top ``k`` (the report's size, by design).
     """
     t = tagged.select("id", title_words(F.col("title")).alias("words"), skills_of(F.col("tags")).alias("skills")) \
@@ -138,8 +140,7 @@ def skill_suggestion(tagged: DataFrame, untagged: DataFrame, k: int = 3, min_sup
         return untagged.sparkSession.createDataFrame([], "id string, skill string, score double, rank int")
     word_skill = (t.select(F.explode("words").alias("word"), "skills")
                   .select("word", F.explode("skills").alias("skill"))
-                  .groupBy("word", "skill").agg(F.count(F.lit(1)).alias("n_ws"))
-                  .where(F.col("n_ws") >= min_support))
+                  .groupBy("word", "skill").agg(F.count(F.lit(1)).alias("n_ws")))
     word_n = t.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_w"))
     skill_n = t.select(F.explode("skills").alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("n_s"))
     pmi = (word_skill.join(word_n, "word").join(skill_n, "skill")

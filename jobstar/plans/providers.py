@@ -58,17 +58,16 @@ def dice_candidates(staged: DataFrame) -> DataFrame:
 
 
 def stored_dice_max(facts: DataFrame) -> int:
-    """Greatest n among stored ids '<n>-dice_com' (digits only), 0 when none."""
+    """Greatest n among stored ids '<n>-dice_com' (digits only) of any provider, 0 when none."""
     n = F.regexp_extract(F.col("id"), "^([0-9]+)" + DICE_ID_SUFFIX + "$", 1)
-    row = (facts.where(F.col("provider_id") == DICE)
-           .select(F.when(n != "", n.cast("decimal(38,0)")).alias("n"))
-           .agg(F.max("n").alias("m")).first())
+    row = facts.select(F.when(n != "", n.cast("decimal(38,0)")).alias("n")).agg(F.max("n").alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
 def dice_fact_rows(candidates: DataFrame, start_after: int = 0) -> DataFrame:
     """Number candidate URLs after ``start_after`` in binary URL order and map them."""
-    numbered = dense_sequence(candidates, "page_url", start_after)
+    # Only the URLs are sorted and numbered; the rows with their long texts join once.
+    numbered = candidates.join(dense_sequence(candidates.select("page_url"), "page_url", start_after), "page_url")
     return _fact(
         numbered, ["n"],
         id=F.concat(F.col("n").cast("string"), F.lit(DICE_ID_SUFFIX)),

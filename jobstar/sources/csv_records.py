@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from jobstar.functions.text import truncate_utf8
 from jobstar.schemas import DICE_STAGE_COLUMNS, DICE_WIDTHS
 
-# One CSV field, preceded by the start of the record or by a comma.  Possessive
-# quantifiers keep long quoted fields from deep regex backtracking.
-_FIELD = '(?:^|,)("(?:[^"]++|"")*+"|[^,]*)'
+# One CSV field with the comma before it; the first field gets one as well, so that an
+# empty field never swallows the next comma.  Possessive quantifiers keep long quoted
+# fields from deep regex backtracking.
+_FIELD = ',("(?:[^"]++|"")*+"|[^,]*)'
 # Month and day with one or two digits and a four-digit year.
 DATE_SHAPE = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 DATE_FORMAT = "M/d/yyyy"
@@ -35,7 +36,7 @@ def _unquote(field: Column) -> Column:
 
 def tokenize(records: DataFrame, record_col: str = "record") -> DataFrame:
     """Add ``fields``: the record's unquoted fields (empty ones NULL)."""
-    raw = F.regexp_extract_all(F.col(record_col), F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col(record_col)), F.lit(_FIELD), 1)
     return records.withColumn("fields", F.transform(raw, _unquote))
 
 
@@ -103,7 +104,7 @@ def _field_sql(i: int) -> str:
 
 
 _CLASSIFIED_SQL = f"""
-with t as (select record_id, file_name, regexp_extract_all(record, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) as f
+with t as (select record_id, file_name, regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^,]*)', 1) as f
            from dice_records),
 c as (select record_id, file_name, len(f) as n, {", ".join(f"{_field_sql(i)} as {c}" for i, c in enumerate(DICE_STAGE_COLUMNS))}
       from t)
@@ -134,7 +135,7 @@ where s.page_url is not null and not exists (
 SEQUENTIAL_IDS_SQL = f"""
 with new as (select distinct page_url from ({PROVIDER_SCOPED_ANTI_JOIN_SQL})),
 m as (select coalesce(max(cast(regexp_extract(id, '^([0-9]+)-dice_com$', 1) as hugeint)), 0) as m
-      from job_vacancies where provider_id = 'dice_com' and regexp_full_match(id, '[0-9]+-dice_com')),
+      from job_vacancies where regexp_full_match(id, '[0-9]+-dice_com')),
 r as (select page_url, m.m + row_number() over (order by page_url) as n from new, m)
 select page_url, cast(n as bigint) as n, cast(n as varchar) || '-dice_com' as id from r
 """

@@ -22,16 +22,18 @@ def json_paths_stage(lines: DataFrame, line_col: str = "line") -> DataFrame:
     than ``line_col`` (for example ``line_id`` and ``file_year``) are kept in front.
     """
     keep = [c for c in lines.columns if c != line_col]
-    parsed = F.from_json(F.col(line_col), _KEYS_AS_TEXT)
+    # The struct is a column of its own before its fields are read, or each field would
+    # parse the line again.
+    parsed = lines.select(*keep, F.from_json(F.col(line_col), _KEYS_AS_TEXT).alias("_line"))
     cols = []
     for column, key in JOBTECH_PATHS:
-        value = parsed.getField(key)
+        value = F.col("_line").getField(key)
         if column in JOBTECH_INT_COLUMNS:
             value = F.trim(value).try_cast("int")
         elif column in JOBTECH_DATE_COLUMNS:
             value = value.try_cast("date")
         cols.append(value.alias(column))
-    return lines.select(*keep, *cols)
+    return parsed.select(*keep, *cols)
 
 
 def json_auto_stage(lines: DataFrame, columns: list[str] | None = None, line_col: str = "line") -> DataFrame:
@@ -42,15 +44,16 @@ def json_auto_stage(lines: DataFrame, columns: list[str] | None = None, line_col
     columns = columns or [key.lower() for _, key in JOBTECH_PATHS]
     keep = [c for c in lines.columns if c != line_col]
     as_map = F.from_json(F.col(line_col), T.MapType(T.StringType(), T.StringType()))
-    entries = F.map_entries(as_map)
+    parsed = lines.select(*keep, F.map_entries(as_map).alias("_line"))
     cols = []
+
     def named(column):
         return lambda e: F.lower(e.getField("key")) == column
 
     for column in columns:
-        hit = F.filter(entries, named(column))
+        hit = F.filter(F.col("_line"), named(column))
         cols.append(F.try_element_at(hit, F.lit(1)).getField("value").alias(column))
-    return lines.select(*keep, *cols)
+    return parsed.select(*keep, *cols)
 
 
 def scan_years(spark: SparkSession, path: str, years: Iterable[int] | None) -> DataFrame:

@@ -7,7 +7,7 @@ the stop are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.functions.text import tags_join, unicode_scrub
@@ -27,15 +27,14 @@ LANDING_RUN = ["market", "run_date"]
 def page_cutoff(pages: DataFrame, run_cols: list[str], page_col: str, cap: int) -> DataFrame:
     """Keep pages before the first empty page of their run and within the cap.
 
-    Adds ``items``, the number of postings on the page.  The first empty page is a
-    per-run minimum, computed in one window over the run's few pages.
+    Adds ``items``, the number of postings on the page.  The first empty page of each run
+    is a small table of its own, so page bodies don't move.
     """
-    items = F.json_array_length("body")
-    run = Window.partitionBy(*run_cols)
-    first_empty = F.min(F.when(F.col("items") == 0, F.col(page_col))).over(run)
-    return (pages.withColumn("items", items)
-            .where(F.col(page_col) <= cap)
-            .withColumn("_first_empty", first_empty)
+    counted = pages.withColumn("items", F.json_array_length("body")).where(F.col(page_col) <= cap)
+    runs = [F.col(c).alias(f"_run{i}") for i, c in enumerate(run_cols)]
+    ends = counted.where(F.col("items") == 0).groupBy(*runs).agg(F.min(page_col).alias("_first_empty"))
+    same_run = [F.col(c).eqNullSafe(F.col(f"_run{i}")) for i, c in enumerate(run_cols)]
+    return (counted.join(ends, same_run, "left").drop(*[f"_run{i}" for i in range(len(run_cols))])
             .where(F.col("_first_empty").isNull() | (F.col(page_col) < F.col("_first_empty")))
             .where(F.col("items") > 0)
             .drop("_first_empty"))

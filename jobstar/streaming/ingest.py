@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from jobstar.operators.warehouse import Warehouse
 from jobstar.plans import export, loads
 from jobstar.plans import providers as prov
 from jobstar.schemas import FACT_COLUMNS
+from jobstar.session import path_exists
 from jobstar.sources import feeds, pages
 
 GITHUB_PAGES = "github_pages"
@@ -37,10 +39,9 @@ def _raw_path(wh: Warehouse, source: str) -> str:
 
 def _stored_raw(wh: Warehouse, source: str, schema) -> DataFrame:
     path = _raw_path(wh, source)
-    try:
+    if path_exists(wh.spark, path):
         return wh.spark.read.schema(schema).parquet(path)
-    except Exception:
-        return wh.spark.createDataFrame([], schema)
+    return wh.spark.createDataFrame([], schema)
 
 
 def _kept_new_pages(wh: Warehouse, source: str, batch: DataFrame, run_cols, page_col, cap) -> DataFrame:
@@ -67,8 +68,17 @@ def _postings_batch(wh: Warehouse, source: str, batch: DataFrame):
     return feeds.rss_stage(batch)
 
 
-def load_batch(wh: Warehouse, source: str, batch: DataFrame) -> DataFrame | None:
-    """Load one landed batch: companies and tags first, then postings.  Returns appended rows."""
+def load_batch(wh: Warehouse, source: str, batch: DataFrame, note: Callable[..., None] | None = None) -> DataFrame | None:
+    """Load one landed batch: companies and tags first, then postings.  Returns appended rows.
+
+    ``note`` is called with ``companies=`` or ``postings=``, the new rows, before they are appended.
+    """
+    def add_companies(new: DataFrame) -> None:
+        if note is not None:
+            new = wh.stage(new, "new_companies")
+            note(companies=new)
+        wh.append_companies(new)
+
     batch = batch.persist()
     try:
         if batch.isEmpty():
@@ -79,38 +89,42 @@ def load_batch(wh: Warehouse, source: str, batch: DataFrame) -> DataFrame | None
             return None
         result = loads.LoadResult(rows=None)
         if source == GITHUB_PAGES:
-            wh.append_companies(dims.companies_representative(staged, "company", wh.companies(), url_col="company_url"))
+            add_companies(dims.companies_representative(staged, "company", wh.companies(), url_col="company_url"))
             rows = prov.github_fact_rows(staged)
         elif source == LANDING_PAGES:
             wh.append_tags(dims.tags_unnested(staged, wh.tags()))
             rows = prov.landing_fact_rows(staged)
         else:
-            wh.append_companies(dims.companies_representative(staged, "company_name", wh.companies()))
+            add_companies(dims.companies_representative(staged, "company_name", wh.companies()))
             wh.append_tags(dims.tags_unnested(staged, wh.tags()))
             rows = prov.feed_fact_rows(staged)
-        return loads.append_new_facts(wh, rows, result)
+        return loads.append_new_facts(wh, rows, result,
+                                      before_append=None if note is None else lambda new: note(postings=new))
     finally:
         batch.unpersist()
 
 
 def start_ingest(spark: SparkSession, wh: Warehouse, landing: dict[str, str], checkpoint_dir: str,
-                 on_loaded: Callable[[str, DataFrame], None] | None = None, files_per_trigger: int = 1,
+                 refresher: SearchRefresher | None = None, files_per_trigger: int = 1,
                  available_now: bool = True) -> list:
     """Start one stream per landed source; returns the started queries.
 
     ``landing`` maps a source name (``github_pages``, ``landing_pages``,
     ``rss_feeds``) to the folder its payload files land in.  Files are taken in
-    name order, ``files_per_trigger`` per micro-batch.  ``on_loaded`` is called with
-    the rows each batch appended.
+    name order, ``files_per_trigger`` per micro-batch.  ``refresher`` exports the days
+    that each batch touches.
     """
     queries = []
     for source, path in landing.items():
         schema = spark.read.parquet(path).schema
 
         def handle(batch_df: DataFrame, epoch_id: int, source=source) -> None:
-            appended = load_batch(wh, source, batch_df)
-            if appended is not None and on_loaded is not None:
-                on_loaded(source, appended)
+            if refresher is None:
+                load_batch(wh, source, batch_df)
+            else:
+                name = f"{source}-{epoch_id}"
+                load_batch(wh, source, batch_df, partial(refresher.note, name))
+                refresher.refresh(name)
 
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
                   .parquet(path))
@@ -127,10 +141,10 @@ def run_to_end(queries) -> None:
 
 
 def ingest_available(spark: SparkSession, wh: Warehouse, landing: dict[str, str], checkpoint_dir: str,
-                     on_loaded=None, files_per_trigger: int = 1) -> None:
+                     refresher: SearchRefresher | None = None, files_per_trigger: int = 1) -> None:
     """Ingest everything landed so far, source by source, and stop."""
     for source, path in landing.items():
-        run_to_end(start_ingest(spark, wh, {source: path}, checkpoint_dir, on_loaded, files_per_trigger))
+        run_to_end(start_ingest(spark, wh, {source: path}, checkpoint_dir, refresher, files_per_trigger))
 
 
 # -------------------------------------------------------------- search refresh
@@ -139,12 +153,15 @@ class SearchRefresher:
     """Re-exports the publication days that a batch of stored postings touches.
 
     A day is rewritten when it gains postings, or when the batch adds companies
-    that postings of that day refer to; other days' folders are never touched.
+    that postings of that day refer to; other days' folders are never touched.  The days
+    of a batch are noted before anything is appended, so a batch that is repeated after a
+    stop still exports them.
     """
 
     def __init__(self, wh: Warehouse, out_dir: str):
         self.wh = wh
         self.out_dir = out_dir
+        self.notes = f"{wh.root}/refresh_notes"
 
     def export_all(self) -> None:
         facts = self.wh.facts().where(F.col("published_at").isNotNull())
@@ -160,14 +177,19 @@ class SearchRefresher:
             facts.where(F.col("published_at").cast("date").isin(days)), self.wh.companies())
         export.write_days(docs, self.out_dir)
 
-    def __call__(self, source: str, appended: DataFrame) -> None:
-        gained = appended.where(F.col("published_at").isNotNull()).select(F.col("published_at").cast("date").alias("d"))
-        referenced = (self.wh.facts().where(F.col("published_at").isNotNull())
-                      .join(appended.select(F.col("company_id")).distinct(), "company_id", "left_semi")
-                      .select(F.col("published_at").cast("date").alias("d")))
-        # Touched days are a distinct list of dates: bounded by the calendar, not by the data.
-        days = [r[0] for r in gained.unionByName(referenced).distinct().collect()]
-        self._export_days(days)
+    def note(self, batch: str, companies: DataFrame | None = None, postings: DataFrame | None = None) -> None:
+        """Note the days that new companies or postings of a batch are about to touch."""
+        if companies is not None:
+            keys = companies.select(F.col("id").alias("company_id")).distinct()
+            postings = self.wh.facts().join(keys, "company_id", "left_semi")
+        days = postings.select(F.col("published_at").cast("date").alias("day")).where(F.col("day").isNotNull()).distinct()
+        days.write.mode("append").parquet(f"{self.notes}/{batch}")
+
+    def refresh(self, batch: str) -> None:
+        """Export the noted days of a batch; the calendar bounds their number."""
+        if path_exists(self.wh.spark, f"{self.notes}/{batch}"):
+            noted = self.wh.spark.read.schema("day date").parquet(f"{self.notes}/{batch}")
+            self._export_days([r["day"] for r in noted.distinct().collect()])
 
     def documents(self) -> DataFrame:
         return export.read_export(self.wh.spark, self.out_dir)
@@ -180,9 +202,9 @@ class PostingCounter:
 
     The set of counted ids is the state (one row per posting, first arrival's
     publication time), stored partitioned by publication day.  Each batch's unseen
-    ids are added, and only the days they fall on are recounted, reading only those
+    ids are added, and only the days of the batch are recounted, reading only those
     days' state partitions; a replayed batch recounts the same days to the same
-    values, and late postings update old days.
+    values, and late postings update old days.  State that is already there is kept.
     """
 
     SEEN_SCHEMA = "provider_id string, id string, published_at timestamp_ntz, day date"
@@ -192,9 +214,9 @@ class PostingCounter:
         self.root = root
         self.seen_path = f"{root}/seen"
         self.counts_path = f"{root}/counts"
-        spark.createDataFrame([], self.SEEN_SCHEMA).write.mode("overwrite").partitionBy("day").parquet(self.seen_path)
+        spark.createDataFrame([], self.SEEN_SCHEMA).write.mode("ignore").partitionBy("day").parquet(self.seen_path)
         (spark.createDataFrame([], "provider_id string, day date, postings bigint")
-         .write.mode("overwrite").partitionBy("day").parquet(self.counts_path))
+         .write.mode("ignore").partitionBy("day").parquet(self.counts_path))
 
     def seen(self) -> DataFrame:
         return self.spark.read.schema(self.SEEN_SCHEMA).parquet(self.seen_path)
@@ -209,25 +231,24 @@ class PostingCounter:
         order = prov.order_columns(postings)
         first = first_per_key(postings.where(F.col("id").isNotNull()), ["provider_id", "id"], order) \
             .select("provider_id", "id", "published_at", F.col("published_at").cast("date").alias("day"))
-        # Fix the batch's unseen ids in a folder of their own before the state changes.
+        # Fix the batch's ids in a folder of their own before the state changes.
         batch_path = f"{self.root}/batches/{uuid.uuid4().hex[:12]}"
-        first.join(self.seen().select("provider_id", "id"), ["provider_id", "id"], "left_anti").write.parquet(batch_path)
-        new = self.spark.read.schema(self.SEEN_SCHEMA).parquet(batch_path)
-        if new.isEmpty():
-            return
-        new.write.mode("append").partitionBy("day").parquet(self.seen_path)
-        # Touched days are a distinct list of dates: bounded by the calendar, not by the data.
-        days = [r[0] for r in new.where(F.col("day").isNotNull()).select("day").distinct().collect()]
+        counted = self.seen().select("provider_id", "id", F.col("day").alias("_seen_day"), F.lit(True).alias("_seen"))
+        first.join(counted, ["provider_id", "id"], "left").write.parquet(batch_path)
+        batch = self.spark.read.schema(f"{self.SEEN_SCHEMA}, _seen_day date, _seen boolean").parquet(batch_path)
+        new = batch.where("_seen is null").select("provider_id", "id", "published_at", "day")
+        if not new.isEmpty():
+            new.write.mode("append").partitionBy("day").parquet(self.seen_path)
+        # A stop may have come between this append and the recount, so days of ids that are
+        # already counted are recounted too.  The calendar bounds the list.
+        day = F.when(F.col("_seen"), F.col("_seen_day")).otherwise(F.col("day"))
+        days = [r[0] for r in batch.select(day.alias("day")).where("day is not null").distinct().collect()]
         if not days:
             return
         fresh = (self.seen().where(F.col("day").isin(days))
                  .groupBy("provider_id", "day").agg(F.count(F.lit(1)).alias("postings")))
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            fresh.select("provider_id", "postings", "day").write.mode("overwrite").partitionBy("day").parquet(self.counts_path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (fresh.select("provider_id", "postings", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.counts_path))
 
 
 def start_counts(spark: SparkSession, counter: PostingCounter, wh: Warehouse, landing: dict[str, str],

@@ -22,7 +22,8 @@ class LatestSnapshots:
         self.path = path
         self.buckets = buckets
         schema = "doc_key string, snapshot_id bigint, fetched_at timestamp_ntz, html string, bucket int"
-        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        # A table that is there already holds what earlier runs of the stream have found.
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("bucket").parquet(path)
 
     def table(self) -> DataFrame:
         schema = "doc_key string, snapshot_id bigint, fetched_at timestamp_ntz, html string, bucket int"
@@ -42,12 +43,7 @@ class LatestSnapshots:
             kept = current.join(changed.select("doc_key"), "doc_key", "left_anti").select(*LATEST_COLUMNS, "bucket")
             merged = kept.unionByName(changed.select(*LATEST_COLUMNS, "bucket")).cache()
             merged.count()
-            previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                merged.write.mode("overwrite").partitionBy("bucket").parquet(self.path)
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
             merged.unpersist()
         finally:
             changed.unpersist()
