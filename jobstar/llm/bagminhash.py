@@ -142,20 +142,22 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     """``node`` (a text), ``first`` (its least ``key``) and ``class_id`` (the least ``key`` of its class).
 
     A class holds the texts that are linked by pairs of at least ``SIMILARITY``.  Members of
-    a bucket are first compared with one member that leads it, then with another one in
-    each band; what is still in different classes after that is compared pair by pair, so
+    a bucket are first compared with its most central member, then with a random one; what is still in different classes after that is compared pair by pair, so
     no link is lost and a large group of copies costs a few comparisons for each of them.
     """
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketched = source.select("id", text_node(F.col("text")).alias("node"), band_keys("text").alias("keys"))
     nodes = stored(sketched.groupBy("node").agg(F.min("id").alias("first"), F.first("keys").alias("keys")), "texts")
     members = nodes.select("node", F.explode("keys").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
-    members = stored(members.join(shared.select("bucket"), "bucket").withColumn("label", F.col("node")), "buckets")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(shared, "bucket").withColumn("label", F.col("node")), "buckets")
+    # The text that others were copied from meets more of them than they meet each other.
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    members = stored(members.drop("size").join(company, "node"), "members")
     wanted = members.select("node").distinct()
     texts = stored(source.select(text_node(F.col("text")).alias("node"), "text").join(wanted, "node").dropDuplicates(["node"]), "candidates")
 
-    links = stored(_verified(_to_leader(members, F.col("node")), texts), "links")
+    links = stored(_verified(_to_leader(members, -F.col("company")), texts), "links")
     labels = components(links)
     for candidates in (lambda m: _to_leader(m, F.xxhash64("node", "bucket")), _open_pairs):
         labelled = members.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
