@@ -7,6 +7,7 @@ dictionary gives the smallest frame, and counts as unreliable when the runner-up
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,10 +23,18 @@ DICTIONARY_BYTES = 110_000
 #: The runner-up must be larger by this share, or the answer is not reliable.
 LEAST_MARGIN = 0.02
 UNKNOWN = "und"
+#: Texts that fit with their dictionary into the compressor's window.
+WINDOW_TEXT = 1 << 20
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 
 _ANSWER = record(lang_pred="string", score="double", reliable="boolean")
 
 
+def wording(text: str) -> bytes:
+    """The letters of a text in lower case, with one space for anything between them."""
+    return _NO_LETTERS.sub(" ", text.lower()).encode("utf-8", "surrogatepass")
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS,
           dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Dictionaries by language from a bounded sample of the labelled rows.
@@ -43,8 +52,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
     picked = rows.where(place < share[F.col("lang")]).select("lang", passage.alias("text"), place.alias("place"))
     found: dict[str, list[bytes]] = {name: [] for name in counts}
     for row in sorted(picked.collect(), key=lambda r: (r["lang"], r["place"], r["text"])):
-        found[row["lang"]].append(row["text"].encode("utf-8", "surrogatepass"))
-    return {name: b"\n".join(texts)[:dictionary_bytes] for name, texts in sorted(found.items()) if texts}
+        found[row["lang"]].append(wording(row["text"]))
+    return {name: b" ".join(texts)[:dictionary_bytes] for name, texts in sorted(found.items()) if texts}
 
 
 def classifier(dictionaries: dict[str, bytes]):
@@ -54,13 +63,16 @@ def classifier(dictionaries: dict[str, bytes]):
     coders = {}
     for name, content in dictionaries.items():
         known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        known.precompute_compress(level=3)
-        coders[name] = zstandard.ZstdCompressor(dict_data=known, write_content_size=False, write_dict_id=False)
+        # Syllables are short, so matches of four bytes must count.
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            6, source_size=WINDOW_TEXT, dict_size=len(content), min_match=4, write_content_size=False, write_dict_id=False)
+        known.precompute_compress(compression_params=settings)
+        coders[name] = zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
 
     def classify(text: str | None) -> tuple[str, float, bool]:
         if not coders or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
-        data = text.lower().encode("utf-8", "surrogatepass")
+        data = wording(text)
         sizes = sorted((len(coder.compress(data)), name) for name, coder in coders.items())
         margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
         return sizes[0][1], margin, margin >= LEAST_MARGIN
