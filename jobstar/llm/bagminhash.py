@@ -20,12 +20,15 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from jobstar.llm import words as W
 from jobstar.llm.components import components
+from jobstar.llm.schema import record
 from jobstar.llm.tables import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
+#: Size of the table of shingle frequencies that orders shingles by rarity.
+SLOTS = 1 << 18
 _TOGETHER = 400_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,56 +129,111 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "src").join(b, "dst").where(text_similarity("a", "b") >= SIMILARITY).select("src", "dst")
 
 
-def _to_leader(members: DataFrame, order: Column) -> DataFrame:
-    """Compare each member of a bucket with the bucket's first member in an order.
+def _to_leader(members: DataFrame) -> DataFrame:
+    """Pairs of each member of a bucket and the bucket's leader, the member with most company.
 
-    Members have ``bucket``, ``node`` and ``label``; buckets whose members all have one
-    label are settled.  There are never more pairs than members.
+    There are never more pairs than members.
     """
-    leaders = members.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), F.col("node").alias("dst"), F.col("label").alias("other"))).alias("leader"),
-        F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("bucket", "leader.dst", "leader.other")
-    return members.join(leaders, "bucket").where("label != other").select(F.col("node").alias("src"), "dst").distinct()
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("leader")).select("bucket", F.col("leader.node").alias("dst"))
+    return members.join(leaders, "bucket").where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``node`` (a text), ``first`` (its least ``key``) and ``class_id`` (the least ``key`` of its class).
 
     A class holds the texts that are linked by pairs of at least ``SIMILARITY``.  Members of
-    a bucket are first compared with its most central member, then with a random one; what is still in different classes after that is compared pair by pair, so
-    no link is lost and a large group of copies costs a few comparisons for each of them.
+    a bucket are first compared with its most central member.  What is still in different
+    classes after that meets on rare shingles, so no link is lost and a large group of copies
+    costs a few comparisons for each of them.
     """
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketched = source.select("id", text_node(F.col("text")).alias("node"), band_keys("text").alias("keys"))
     nodes = stored(sketched.groupBy("node").agg(F.min("id").alias("first"), F.first("keys").alias("keys")), "texts")
     members = nodes.select("node", F.explode("keys").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(shared, "bucket").withColumn("label", F.col("node")), "buckets")
+    members = stored(members.join(shared, "bucket"), "buckets")
     # The text that others were copied from meets more of them than they meet each other.
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     members = stored(members.drop("size").join(company, "node"), "members")
     wanted = members.select("node").distinct()
     texts = stored(source.select(text_node(F.col("text")).alias("node"), "text").join(wanted, "node").dropDuplicates(["node"]), "candidates")
 
-    links = stored(_verified(_to_leader(members, -F.col("company")), texts), "links")
+    links = stored(_verified(_to_leader(members), texts), "links")
     labels = components(links)
-    for candidates in (lambda m: _to_leader(m, F.xxhash64("node", "bucket")), _open_pairs):
-        labelled = members.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        more = stored(_verified(candidates(labelled), texts), "links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = components(links)
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    more = stored(_verified(_open_pairs(labelled, texts), texts), "links")
+    if not more.isEmpty():
+        labels = components(links.unionByName(more))
     labelled = nodes.select("node", "first").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = labelled.groupBy("label").agg(F.min("first").alias("class_id"))
     return labelled.join(least, "label").select("node", "first", "class_id")
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket whose members are in different classes."""
+def _open_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of texts in different classes that may still reach the similarity.
+
+    These are the texts of buckets whose members are in different classes.  Two bags of the
+    similarity must share one of their rarest shingles (prefix filtering), so texts meet on
+    those and never pair by pair: edits of one text differ in rare shingles, and are passed
+    over unless they are close.  The filter is exact whatever the order of shingles; their
+    frequencies, counted in ``SLOTS`` slots, only make it selective.
+    """
     mixed = members.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    left = members.join(mixed.select("bucket"), "bucket")
-    right = left.select("bucket", F.col("node").alias("dst"), F.col("label").alias("other"))
-    return left.join(right, "bucket").where("label < other").select(F.col("node").alias("src"), "dst").distinct()
+    nodes = members.join(mixed.select("bucket"), "bucket").select("node", "label").distinct()
+    left = stored(texts.join(nodes, "node"), "open")
+    counts = left.select("text").mapInPandas(_count_slots, record(slot="long", n="long")).groupBy("slot").agg(F.sum("n").alias("n"))
+    frequency = np.zeros(SLOTS, np.uint8)
+    for slot, n in counts.collect():
+        frequency[slot] = 1 + 8 * np.log2(n)
+    rare = stored(left.select("node", "label", F.inline(_rarest(frequency)("text"))), "rarest")
+    kept = rare.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    rare = rare.join(kept.select("shingle"), "shingle")
+    shorter = rare.where("first").select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "size", "after")])
+    # The first shingle that two bags share bounds how many they can share in all.
+    enough = F.least("after", "after_b") + 1 >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("size_b")) - 1e-6
+    ordered = F.struct("size_b", "node_b") < F.struct("size", "node")
+    return (rare.join(shorter, "shingle").where((F.col("label") != F.col("label_b")) & ordered & enough)
+            .select(F.col("node").alias("src"), F.col("node_b").alias("dst")).distinct())
+
+
+def _elements(text: str | None, hashes: W.WordHashes) -> np.ndarray:
+    """A bag as a set: the n-th occurrence of a shingle is an element of its own."""
+    shingle, count = bag(text, hashes)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return W.mix(np.repeat(shingle, count) + nth.astype(np.uint64) * _STEP)
+
+
+def _count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hashes, total = W.WordHashes(), np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            np.add.at(total, (_elements(text, hashes) % np.uint64(SLOTS)).astype(np.int64), 1)
+    used = np.flatnonzero(total)
+    yield pd.DataFrame({"slot": used, "n": total[used]})
+
+
+def _rarest(frequency: np.ndarray):
+    """The elements of a text of which a bag of the similarity must share one.
+
+    ``after`` counts the elements that follow in the order, and ``first`` marks those that
+    suffice where the other bag is no smaller.
+    """
+
+    @F.pandas_udf(ArrayType(record(shingle="long", size="long", after="long", first="boolean")))
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = W.WordHashes()
+        for texts in batches:
+            out = []
+            for text in texts:
+                found = _elements(text, hashes)
+                size = len(found)
+                found = found[np.lexsort((found, frequency[(found % np.uint64(SLOTS)).astype(np.int64)]))]
+                longest = size - int(np.ceil(SIMILARITY * size - 1e-6)) + 1
+                first = size - int(np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-6)) + 1
+                out.append([(x, size, size - i - 1, i < first) for i, x in enumerate(found[:longest].view(np.int64).tolist())])
+            yield pd.Series(out, dtype=object)
+
+    return run
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

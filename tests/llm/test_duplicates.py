@@ -174,3 +174,16 @@ def test_components(spark):
     got = components(spark.createDataFrame(chain, "src long, dst long")).collect()
     want = {i: 0 for i in range(41)} | {50: 50, 51: 50, 52: 50, 60: 60}
     assert {r["node"]: r["label"] for r in got} == want and len(got) == len(want)
+
+
+def test_rare_shingles_find_every_open_pair(spark):
+    docs = near_copies()[:48] + [(200 + i, f"x {'y z ' * i}w") for i in range(2, 30)]
+    hashes = words.WordHashes()
+    bags = {i: bagminhash.bag(t, hashes) for i, t in docs}
+    texts = spark.createDataFrame([(i, t) for i, t in docs], "node long, text string")
+    members = texts.selectExpr("1 as bucket", "node", "node as label")
+    found = {frozenset(r) for r in bagminhash._open_pairs(members, texts).collect()}
+    similar = {frozenset((a, b)) for a in bags for b in bags if a < b and bagminhash.similarity(bags[a], bags[b]) >= bagminhash.SIMILARITY}
+    assert similar and similar <= found
+    assert len(found) < len(docs) * (len(docs) - 1) / 4
+    assert bagminhash._open_pairs(members.withColumn("label", members["bucket"]), texts).count() == 0
