@@ -13,10 +13,11 @@ import base64
 import os
 import random
 import re
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +35,30 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL = {"<|endoftext|>": 50256}
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 _CACHED = 500_000
-_TOGETHER = 1_000_000
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class Chunks(dict):
+    """The ids of chunks between spaces, each with the space before it; a new one is encoded when asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self.encode = encode
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= _CACHED:
+            self.clear()
+        self[chunk] = ids = _packed(self.encode(" " + chunk))
+        return ids
 
 
 class Encoder:
     """The byte-level tokenizer of ``byte_bpe_50k``, with ids as 32-bit integers in bytes.
 
-    Its split pattern never joins what stands on both sides of a space before a word.  So a
-    text is encoded by chunks, and the new chunks of many texts in one call.
+    Its split pattern never joins what stands on both sides of a space before a word, so a
+    text is encoded by chunks, and frequent chunks once.
     """
 
     def __init__(self, folder: str) -> None:
@@ -54,42 +67,19 @@ class Encoder:
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.coder = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-        self.newline = ranks[b"\n"]
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Encode new chunks, each with the space before it, as lines of one text."""
-        if len(self.known) > _CACHED:
-            self.known.clear()
-        lines = [c for c in chunks.difference(self.known) if "\n" not in c]
-        ids = np.array(self.coder.encode_ordinary("".join(f" {c}\n" for c in lines)), "<u4")
-        data, start = ids.tobytes(), 0
-        for chunk, end in zip(lines, (4 * np.flatnonzero(ids == self.newline)).tolist()):
-            self.known[chunk] = data[start:end]
-            start = end + 4
-        for chunk in chunks.difference(self.known):
-            self.known[chunk] = _packed(self.coder.encode_ordinary(" " + chunk))
-
-    def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each text, in order."""
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(text)
-            size += len(text)
-            if size > _TOGETHER:
-                yield from self._encode(waiting)
-                waiting, size = [], 0
-        yield from self._encode(waiting)
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        plain = [not _INNER_SPACE.search(t) and not any(s in t for s in SPECIAL) for t in texts]
-        chunks = [t.split(" ") if ok else [""] for t, ok in zip(texts, plain)]
-        self._learn({c for row in chunks for c in row[1:]})
-        for text, ok, (head, *rest) in zip(texts, plain, chunks):
-            if ok:
-                yield _packed(self.coder.encode_ordinary(head)) + b"".join(map(self.known.__getitem__, rest))
-            else:
-                yield _packed(self.coder.encode(text, allowed_special="all"))
+        self.known = Chunks(self.coder.encode_ordinary)
+
+    def __call__(self, text: str) -> bytes:
+        if _INNER_SPACE.search(text) or any(s in text for s in SPECIAL):
+            return _packed(self.coder.encode(text, allowed_special="all"))
+        head, *rest = text.split(" ")
+        return _packed(self.coder.encode_ordinary(head)) + b"".join(map(self.known.__getitem__, rest))
+
+
+@cache
+def encoder(folder: str) -> Encoder:
+    """The encoder of a worker process, which keeps its known chunks from task to task."""
+    return Encoder(folder)
 
 
 def cut(ids: bytes, length: int) -> list[tuple[int, int, int, int]]:
@@ -110,9 +100,9 @@ def pieces(docs: DataFrame, tokenizer_dir: str, key: str, text: str, length: int
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = Encoder(tokenizer_dir)
+        encode = encoder(tokenizer_dir)
         for batch in batches:
-            encoded = encode(t or "" for t in batch.iloc[:, 1])
+            encoded = (encode(t or "") for t in batch.iloc[:, 1])
             rows = [(k, *piece) for k, ids in zip(batch.iloc[:, 0].astype(object), encoded) for piece in cut(ids + end, length)]
             out = pd.DataFrame(rows, columns=schema.names)
             out[key] = out[key].astype(batch.dtypes.iloc[0])

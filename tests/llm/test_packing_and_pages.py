@@ -19,7 +19,8 @@ def test_ids_equal_the_tokenizer():
     rng = random.Random(1)
     texts = ["", " ", "a   b", "\n \n x", "x \n y", "it's  ok\n\n b", "a<|endoftext|>b", "é　x   y", "日本 語 ab12!?"]
     texts += ["".join(rng.choice(" \n\tab.'s1é") for _ in range(40)) for _ in range(1000)]
-    for text, ids in zip(texts, packing.Encoder(FOLDER)(texts)):
+    encode = packing.Encoder(FOLDER)
+    for text, ids in zip(texts, map(encode, texts)):
         assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, text
 
 
@@ -51,7 +52,7 @@ def test_packing_round_trip(spark, monkeypatch):
     rows = packing.pack(spark.createDataFrame(docs, DOCS), FOLDER, length=32).collect()
     encode, whole = packing.Encoder(FOLDER), []
     for doc, text in docs:
-        ids = next(encode([text or ""])) + (2).to_bytes(4, "little")
+        ids = encode(text or "") + (2).to_bytes(4, "little")
         whole += [(doc, *piece) for piece in packing.cut(ids, 32)]
     key = lambda r: tuple(-1 if x is None else x for x in r)
     assert sorted([tuple(r)[:5] for r in rows], key=key) == sorted(whole, key=key)
