@@ -22,7 +22,7 @@ from jobstar.operators import keys as keyops
 from jobstar.operators.quality import constraint_audit as audit_constraints
 from jobstar.operators.quality import gate, row_counts, warehouse_checks
 from jobstar.operators.warehouse import Warehouse
-from jobstar.plans import analytics, export, loads
+from jobstar.plans import analytics, export, loads, upkeep
 from jobstar.plans import providers as prov
 from jobstar.schemas import DICE, FACT_COLUMNS
 from jobstar.session import prepare, read_table, work_dir
@@ -402,18 +402,64 @@ def load_angel(spark, d, run_ts: dt.datetime | None = None):
     return loads.load_angel(wh, snaps, run_ts or latest_crawl_time(snaps)).rows
 
 
+def load_steps(spark, d, run_ts=None):
+    """The six loads by name, in the order in which they run."""
+    snaps = _t(spark, d, "angel_snapshots")
+    return {
+        "load_dice": lambda wh: loads.load_dice(wh, _t(spark, d, "dice_records")),
+        "load_jobtech": lambda wh: loads.load_jobtech(wh, _t(spark, d, "jobtech_lines")),
+        "load_github": lambda wh: loads.load_github(wh, _t(spark, d, "github_pages")),
+        "load_landing": lambda wh: loads.load_landing(wh, _t(spark, d, "landing_pages")),
+        "load_stackoverflow": lambda wh: loads.load_stackoverflow(wh, _t(spark, d, "rss_feeds")),
+        "load_angel": lambda wh: loads.load_angel(wh, snaps, run_ts or latest_crawl_time(snaps)),
+    }
+
+
 def load_all(wh: Warehouse, spark, d, run_ts=None):
     """All six loads in order on one warehouse; each sees the rows before it."""
-    snaps = _t(spark, d, "angel_snapshots")
-    loads.load_dice(wh, _t(spark, d, "dice_records"))
-    loads.load_jobtech(wh, _t(spark, d, "jobtech_lines"))
-    loads.load_github(wh, _t(spark, d, "github_pages"))
-    loads.load_landing(wh, _t(spark, d, "landing_pages"))
-    loads.load_stackoverflow(wh, _t(spark, d, "rss_feeds"))
-    loads.load_angel(wh, snaps, run_ts or latest_crawl_time(snaps))
+    for load in load_steps(spark, d, run_ts).values():
+        load(wh)
     return wh
 
 
+def load_report(spark, d, run_ts: dt.datetime | None = None):
+    """What each of the six loads added per table and set aside per reason."""
+    run_ts = run_ts or latest_crawl_time(_t(spark, d, "angel_snapshots"))
+    return loads.run_reported(open_warehouse(spark, d, "load-report"), load_steps(spark, d, run_ts), run_ts)
+
+
+def repair_publication_times(spark, d):
+    """The whole fact after publication times stored as expiry dates were put right."""
+    wh = open_warehouse(spark, d, "repair-times")
+    wh.replace_facts(upkeep.repair_publication_times(wh.facts()))
+    return wh.facts()
+
+
+def load_landing_companies(spark, d):
+    """Add the offset API's companies to the company dimension; returns the added rows."""
+    wh = open_warehouse(spark, d, "landing-companies")
+    new = wh.stage(upkeep.new_landing_companies(_t(spark, d, "landing_companies"), wh.companies()), "landing_companies")
+    wh.append_companies(new)
+    return new
+
+
+def stale_postings(spark, d):
+    """Postings that expired before the latest run and were not listed again, after loading what was landed."""
+    wh = open_warehouse(spark, d, "stale-postings")
+    steps = load_steps(spark, d)
+    for name in ("load_github", "load_landing", "load_stackoverflow"):
+        steps[name](wh)
+    landed = [_t(spark, d, name) for name in ("github_pages", "landing_pages", "rss_feeds")]
+    runs = [t.select("run_date") for t in landed]
+    latest = runs[0].unionByName(runs[1]).unionByName(runs[2]).agg(F.max("run_date")).first()[0]
+    return upkeep.stale_postings(wh.facts(), upkeep.last_listings(*landed), latest)
+
+
+def star_init(spark, d):
+    """Replace the three tables of a warehouse with empty ones and describe them."""
+    return open_warehouse(spark, d, "star-init").init_empty().describe()
+
+
 def provider_union(spark, d, run_ts: dt.datetime | None = None):
     """The whole fact after all six loads."""
     wh = load_all(open_warehouse(spark, d, "all-providers"), spark, d, run_ts)

@@ -17,23 +17,25 @@ class EmptyTableError(ValueError):
 def row_counts(checks: list[tuple[str, DataFrame, Column | None]]) -> DataFrame:
     """One row per check: its name and the number of rows under its predicate.
 
-    All checks are one union of global aggregates: a single job.
+    Checks of the same DataFrame are counted in one scan of it.
     """
-    parts = []
+    tables: dict[int, tuple[DataFrame, list[Column]]] = {}
     for i, (name, df, predicate) in enumerate(checks):
-        rows = df.where(predicate) if predicate is not None else df
-        parts.append(rows.agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(i).alias("_order"), F.lit(name).alias("check_name"), "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+        rows = F.count(F.lit(1)) if predicate is None else F.count_if(predicate)
+        check = F.struct(F.lit(i).alias("_order"), F.lit(name).alias("check_name"), rows.alias("row_count"))
+        tables.setdefault(id(df), (df, []))[1].append(check)
+    return reduce(DataFrame.unionByName, [df.agg(F.array(*found).alias("checks")).select(F.inline("checks"))
+                                          for df, found in tables.values()])
 
 
 def gate(report: DataFrame) -> DataFrame:
-    """Raise naming the first empty check; otherwise return the report."""
+    """Raise naming the first empty check; otherwise return the counts, which are taken once."""
     rows = sorted(report.collect(), key=lambda r: r["_order"])
     for r in rows:
         if r["row_count"] == 0:
             raise EmptyTableError(f"data quality check failed: {r['check_name']} returned no rows")
-    return report.orderBy("_order").drop("_order")
+    return report.sparkSession.createDataFrame([(r["check_name"], r["row_count"]) for r in rows],
+                                               "check_name string, row_count bigint")
 
 
 def warehouse_checks(facts: DataFrame, companies: DataFrame, tags: DataFrame, providers=PROVIDERS):

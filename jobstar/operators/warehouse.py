@@ -10,7 +10,6 @@ rerun after a failure completes a partial load.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +35,6 @@ def conform(df: DataFrame, schema) -> DataFrame:
     ])
 
 
-@dataclass
-class LoadReport:
-    """Counts of one load: rows written per table and rows set aside per reason."""
-    inserted: dict = field(default_factory=dict)
-    set_aside: dict = field(default_factory=dict)
-
-
 class Warehouse:
     """A warehouse folder holding ``job_vacancies``, ``companies`` and ``tags``."""
 
@@ -65,8 +57,19 @@ class Warehouse:
         self.spark.createDataFrame([], COMPANY_SCHEMA).write.mode("overwrite").parquet(self.companies_path)
         self.spark.createDataFrame([], TAG_SCHEMA).write.mode("overwrite").parquet(self.tags_path)
         self.own = {"job_vacancies": True, "companies": True, "tags": True}
+        self.base = {}
         return self
 
+    def describe(self) -> DataFrame:
+        """One row per column of the three tables, with its type and the table's row count."""
+        tables = {"job_vacancies": self.facts(), "companies": self.companies(), "tags": self.tags()}
+        columns = []
+        for name, table in tables.items():
+            rows = table.count()
+            columns += [(name, i, column, kind, rows) for i, (column, kind) in enumerate(table.dtypes, 1)]
+        return self.spark.createDataFrame(
+            columns, "table_name string, position int, column_name string, column_type string, row_count bigint")
+
     def on_snapshot(self, job_vacancies: DataFrame, companies: DataFrame, tags: DataFrame) -> "Warehouse":
         """Layer this warehouse over stored tables that must not be written to.
 
@@ -133,6 +136,12 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def replace_facts(self, rows: DataFrame) -> None:
+        """Replace the whole fact with rows that may come from it."""
+        batch = self.stage(conform(rows, FACT_SCHEMA), "job_vacancies")
+        self.write_fact(batch, "overwrite")
+        self.base.pop("job_vacancies", None)
+
     def append_fact(self, rows: DataFrame) -> int:
         batch = self.stage(conform(rows, FACT_SCHEMA), "job_vacancies")
         self.write_fact(batch, "append")

@@ -8,6 +8,7 @@ nothing and loading batches one at a time in order gives the same star.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -47,8 +48,6 @@ def _gate(checks):
 def append_new_facts(wh: Warehouse, fact_rows: DataFrame, result: LoadResult, extra_filter=None, before_append=None) -> DataFrame:
     """First row per id by the ordering columns, minus stored ids, staged then appended."""
     order = prov.order_columns(fact_rows)
-    # Rows without an id are kept aside as a plan and counted only when asked for.
-    result.set_aside_rows["null_id"] = fact_rows.where(F.col("id").isNull())
     first = first_per_key(fact_rows.where(F.col("id").isNotNull()), ["id"], order).select(*FACT_COLUMNS)
     if extra_filter is not None:
         first = extra_filter(first)
@@ -72,9 +71,10 @@ def load_dice(wh: Warehouse, records: DataFrame, budget: int = csv_records.DEFAU
     # leaves every table as it was.
     classified = wh.stage(csv_records.classify_dice_records(records), "dice_com_records")
     rejects = classified.where(F.col("_reject_reason").isNotNull())
-    result.set_aside["rejects"] = csv_records.check_reject_budget(rejects, budget)
+    result.set_aside["csv_rejects"] = csv_records.check_reject_budget(rejects, budget)
     good = classified.where(F.col("_reject_reason").isNull()).select("record_id", "file_name", *csv_records.DICE_STAGE_COLUMNS)
     staged = wh.replace_staging(csv_records.truncate_columns(good), "dice_com_jobs")
+    result.set_aside_rows["null_ids"] = staged.where(F.col("page_url").isNull())
     if gates:
         _gate([("staging_dice_com_jobs", staged, None)])
     wh.append_companies(dims.companies_distinct(staged, "organization", wh.companies()))
@@ -101,7 +101,7 @@ def load_jobtech(wh: Warehouse, lines: DataFrame, years=None, gates: bool = True
     staged = wh.replace_staging(jsonlines.json_paths_stage(lines), "jobtechdev_jobs")
     if gates:
         _gate([("staging_jobtechdev_jobs", staged, None)])
-    result.set_aside_rows["null_published_at"] = staged.where(F.col("published_at").isNull())
+    result.set_aside_rows["null_dates"] = staged.where(F.col("published_at").isNull())
     wh.append_companies(
         dims.companies_distinct(staged, "agency_name", wh.companies(), rank_col="file_year"))
     append_new_facts(wh, prov.jobtech_fact_rows(staged), result)
@@ -114,7 +114,9 @@ def load_jobtech(wh: Warehouse, lines: DataFrame, years=None, gates: bool = True
 
 def load_github(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) -> LoadResult:
     result = LoadResult(rows=None)
-    staged = wh.replace_staging(pages.github_stage(pages.kept_github_pages(landed_pages)), "github_jobs")
+    kept = pages.kept_github_pages(landed_pages)
+    result.set_aside_rows["null_ids"] = pages.github_postings(kept).where(F.col("id").isNull())
+    staged = wh.replace_staging(pages.github_stage(kept), "github_jobs")
     if gates:
         _gate([("staging_github_jobs", staged, None)])
     wh.append_companies(
@@ -129,7 +131,9 @@ def load_github(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) -> L
 
 def load_landing(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) -> LoadResult:
     result = LoadResult(rows=None)
-    staged = wh.replace_staging(pages.landing_stage(pages.kept_landing_pages(landed_pages)), "landing_jobs")
+    kept = pages.kept_landing_pages(landed_pages)
+    result.set_aside_rows["null_ids"] = pages.landing_postings(kept).where(F.col("id").isNull())
+    staged = wh.replace_staging(pages.landing_stage(kept), "landing_jobs")
     if gates:
         _gate([("staging_landing_jobs", staged, None)])
     wh.append_tags(dims.tags_unnested(staged, wh.tags()))
@@ -143,6 +147,7 @@ def load_landing(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) ->
 
 def load_stackoverflow(wh: Warehouse, landed_feeds: DataFrame, gates: bool = True) -> LoadResult:
     result = LoadResult(rows=None)
+    result.set_aside_rows["null_ids"] = feeds.feed_items(landed_feeds).where(F.col("id").isNull())
     staged = wh.replace_staging(feeds.rss_stage(landed_feeds), "stackoverflow_jobs")
     if gates:
         _gate([("staging_stackoverflow_jobs", staged, None)])
@@ -183,7 +188,7 @@ def load_angel(wh: Warehouse, snapshots: DataFrame, run_ts) -> LoadResult:
     extracted = wh.stage(html.extract_fragments(latest), "angel_extracted")
     companies = html.html_company_extract(extracted)
     listings = prov.angel_listings(html.html_listing_extract(extracted), companies)
-    result.set_aside_rows["documents_without_company"] = extracted.where(~F.col("has_company"))
+    result.set_aside_rows["incomplete_documents"] = extracted.where(~F.col("has_company"))
     result.set_aside_rows["incomplete_listings"] = listings.where(~F.col("complete"))
     complete = listings.where("complete")
     wh.append_companies(dims.companies_from_html(companies, wh.companies()))
@@ -192,6 +197,30 @@ def load_angel(wh: Warehouse, snapshots: DataFrame, run_ts) -> LoadResult:
     return result
 
 
+# -- load report -----------------------------------------------------------------------------------
+
+SET_ASIDE_REASONS = ["null_ids", "null_dates", "csv_rejects", "incomplete_listings", "incomplete_documents"]
+REPORT_SCHEMA = ("run_ts timestamp_ntz, load_name string, companies_added bigint, tags_added bigint, postings_added bigint, "
+                 + ", ".join(f"{reason} bigint" for reason in SET_ASIDE_REASONS))
+
+
+def run_reported(wh: Warehouse, steps: dict[str, Callable[[Warehouse], LoadResult]], run_ts) -> DataFrame:
+    """Run loads in order; store and return one row per load: rows added and input rows set aside.
+
+    The rows are appended to the warehouse's ``load_reports`` table, which keeps earlier runs.
+    """
+    rows = []
+    for name, load in steps.items():
+        companies, tags = wh.companies().count(), wh.tags().count()
+        result = load(wh)
+        aside = result.set_aside_counts()
+        rows.append((run_ts, name, wh.companies().count() - companies, wh.tags().count() - tags,
+                     result.inserted["job_vacancies"], *[aside.get(reason, 0) for reason in SET_ASIDE_REASONS]))
+    report = wh.spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1)
+    report.write.mode("append").parquet(f"{wh.root}/load_reports")
+    return report
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 # A load appends the provider's fact rows whose id is not stored yet.
 

@@ -145,7 +145,9 @@ def skill_suggestion(tagged: DataFrame, untagged: DataFrame, k: int = 3) -> Data
     skill_n = t.select(F.explode("skills").alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("n_s"))
     pmi = (word_skill.join(word_n, "word").join(skill_n, "skill")
            .select("word", "skill", F.log((F.col("n_ws") * F.lit(float(n))) / (F.col("n_w") * F.col("n_s"))).alias("w")))
-    words = untagged.select("id", F.explode(title_words(F.col("title"))).alias("word"))
-    scored = words.join(pmi, "word").groupBy("id", "skill").agg(F.sum("w").alias("score")).where(F.col("score") > 0)
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), F.asc("skill")))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("id", "skill", "score", F.col("rank").cast("int"))
+    # Many postings share a title, so each title is scored once.
+    words = untagged.select("title").distinct().select("title", F.explode(title_words(F.col("title"))).alias("word"))
+    scored = words.join(pmi, "word").groupBy("title", "skill").agg(F.sum("w").alias("score")).where(F.col("score") > 0)
+    rank = F.row_number().over(Window.partitionBy("title").orderBy(F.desc("score"), F.asc("skill")))
+    best = scored.withColumn("rank", rank).where(F.col("rank") <= k)
+    return untagged.select("id", "title").join(best, "title").select("id", "skill", "score", F.col("rank").cast("int"))

@@ -43,7 +43,7 @@ def tokenize(records: DataFrame, record_col: str = "record") -> DataFrame:
 def _classified(records: DataFrame, columns: list[str], date_col: str | None) -> DataFrame:
     tok = tokenize(records)
     n = len(columns)
-    typed = [F.col("fields")[i].alias(c) for i, c in enumerate(columns)]
+    typed = [F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)]
     out = tok.select("*", F.size("fields").alias("_n_fields"), *typed).drop("fields")
     if date_col is not None:
         text = F.col(date_col)
@@ -52,7 +52,7 @@ def _classified(records: DataFrame, columns: list[str], date_col: str | None) ->
         out = out.withColumns({"_bad_date": bad_date, date_col: parsed})
     else:
         out = out.withColumn("_bad_date", F.lit(False))
-    reason = (F.when(F.col("_n_fields") != n, F.lit("field_count"))
+    reason = (F.when(~F.col("_n_fields").eqNullSafe(n), F.lit("field_count"))
               .when(F.col("_bad_date"), F.lit("bad_date")))
     return out.withColumn("_reject_reason", reason).drop("_n_fields", "_bad_date")
 
@@ -108,7 +108,7 @@ with t as (select record_id, file_name, regexp_extract_all(',' || record, ',("(?
            from dice_records),
 c as (select record_id, file_name, len(f) as n, {", ".join(f"{_field_sql(i)} as {c}" for i, c in enumerate(DICE_STAGE_COLUMNS))}
       from t)
-select *, case when n <> {len(DICE_STAGE_COLUMNS)} then 'field_count'
+select *, case when n is distinct from {len(DICE_STAGE_COLUMNS)} then 'field_count'
                when date_added is not null and (not regexp_full_match(date_added, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
                     or try_strptime(date_added, '%m/%d/%Y') is null) then 'bad_date' end as reason
 from c

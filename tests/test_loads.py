@@ -90,7 +90,7 @@ def test_angel_load_sets_aside_incomplete(spark, sf0001):
     assert all(r.provider_id == "angels_co" and r.has_relocation_package == 1 for r in rows)
     assert all(r.published_at == dt.datetime(2024, 4, 1) for r in rows)
     counts = res.set_aside_counts()
-    assert "incomplete_listings" in counts and "documents_without_company" in counts
+    assert "incomplete_listings" in counts and "incomplete_documents" in counts
     again = loads.load_angel(wh, snaps, dt.datetime(2024, 4, 2))
     assert again.rows.count() == 0
 
