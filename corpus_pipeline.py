@@ -11,15 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstar.llm import bagminhash, line_windows, packing, quality, tiling
+from jobstar.llm import abuse, bagminhash, line_windows, packing, quality, tiling
 from jobstar.llm.tables import stored
 from jobstar.session import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the current policy rejects."""
+    marks = abuse.learn(docs, read_table(spark, tables_dir, "labels"))
     measured = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"))
-    return quality.with_ledger(measured).where(quality.accepts(F.col("ledger")["failed"], quality.CURRENT_POLICY)).select("row.*")
+    ledger = quality.with_ledger(measured, marks=marks)
+    return ledger.where(quality.accepts(F.col("ledger")["failed"], quality.CURRENT_POLICY)).select("row.*")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

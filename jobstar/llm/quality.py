@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobstar.llm import abuse
 from jobstar.llm.schema import record
 
 # Insults that mark abusive writing, in the languages the rule covers.
@@ -31,18 +32,20 @@ RULES = {
     "repeated_lines": 3,    # over half of the lines repeat an earlier line
     "no_letters": 4,        # over 20 percent of the words have no letter
     "abusive": 5,           # two or more insults, and at least one for every 500 words
+    "marked_abuse": 6,      # as many words that mark toxic documents as the labels call for (see ``abuse``)
 }
 
 POLICIES = {
     "base": ("few_words", "repeated_windows"),
     "v1": ("few_words", "repeated_windows", "symbols", "repeated_lines", "no_letters"),
     "v2": ("few_words", "repeated_windows", "symbols", "repeated_lines", "no_letters", "abusive"),
+    "v3": ("few_words", "repeated_windows", "symbols", "repeated_lines", "no_letters", "abusive", "marked_abuse"),
 }
 
 #: The policy that corpus jobs apply.
-CURRENT_POLICY = "v2"
+CURRENT_POLICY = "v3"
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letter_words", "n_abusive")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letter_words", "n_abusive", "n_marked")
 
 _SPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
@@ -51,7 +54,7 @@ _LOWER_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 12
 _ABUSIVE = frozenset(w.encode() for w in ABUSIVE_WORDS)
 
 
-def measure(text: str | None) -> tuple[int, ...]:
+def measure(text: str | None, marks: tuple[str, ...] = ()) -> tuple[int, ...]:
     """The values of ``MEASURES`` for one text; a null text counts as empty."""
     text = text or ""
     data = text.encode("utf-8", "surrogatepass")
@@ -74,15 +77,19 @@ def measure(text: str | None) -> tuple[int, ...]:
         repeated,
         len(data.translate(None, _NOT_LETTERS).split()),
         sum(map(_ABUSIVE.__contains__, data.translate(_LOWER_WORDS).split())),
+        abuse.count(text, marks),
     )
 
 
-@F.pandas_udf(record(**dict.fromkeys(MEASURES, "long")))
-def _measures(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([measure(t) for t in texts], columns=list(MEASURES))
+def _measures(text: Column, marks: tuple[str, ...]) -> Column:
+    @F.pandas_udf(record(**dict.fromkeys(MEASURES, "long")))
+    def run(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([measure(t, marks) for t in texts], columns=list(MEASURES))
 
+    return run(text)
 
-def _failed(m: Column) -> Column:
+
+def _failed(m: Column, spacing: int) -> Column:
     fails = {
         "few_words": m["n_words"] < 50,
         "repeated_windows": 100 * m["n_repeat_words"] > 50 * m["n_words"],
@@ -90,6 +97,7 @@ def _failed(m: Column) -> Column:
         "repeated_lines": 2 * m["n_dup_lines"] > m["n_lines"],
         "no_letters": 10 * m["n_letter_words"] < 8 * m["n_words"],
         "abusive": (m["n_abusive"] >= 2) & (500 * m["n_abusive"] >= m["n_words"]),
+        "marked_abuse": (m["n_marked"] >= 2) & (spacing * m["n_marked"] >= m["n_words"]),
     }
     bits = F.lit(0).cast("long")
     for name, bit in RULES.items():
@@ -97,15 +105,16 @@ def _failed(m: Column) -> Column:
     return bits
 
 
-def with_ledger(docs: DataFrame, text: str = "text", ledger: str = "ledger") -> DataFrame:
+def with_ledger(docs: DataFrame, text: str = "text", ledger: str = "ledger", marks: abuse.Marks = abuse.Marks()) -> DataFrame:
     """Add the struct column ``ledger``: ``failed`` (one bit per rule) and the measurements.
 
     Rows keep their other columns; a column already named ``ledger`` is replaced.  A null
     or empty text has no words and fails ``few_words``.  Repeated rows get equal ledgers.
+    ``marks`` come from ``abuse.learn``; without them no document fails ``marked_abuse``.
     """
-    measured = docs.withColumn(ledger, _measures(F.col(text)))
+    measured = docs.withColumn(ledger, _measures(F.col(text), marks.words))
     m = F.col(ledger)
-    return measured.withColumn(ledger, F.struct(_failed(m).alias("failed"), *[m[name].alias(name) for name in MEASURES]))
+    return measured.withColumn(ledger, F.struct(_failed(m, marks.spacing).alias("failed"), *[m[name].alias(name) for name in MEASURES]))
 
 
 def mask(policy: str) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstar.llm import (
+    abuse,
     bagminhash,
     byte_windows,
     credentials,
@@ -85,6 +86,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule ledger of every document and the verdict of the current policy."""
     failed = F.col("ledger")["failed"]
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality.with_ledger(documents(spark, tables_dir).select("doc_id", "text")).select(
+    docs = documents(spark, tables_dir)
+    marks = abuse.learn(docs, read_table(spark, tables_dir, "labels"))
+    return quality.with_ledger(docs.select("doc_id", "text"), marks=marks).select(
         "doc_id", *[F.col("ledger")[m].alias(m) for m in measures], (~quality.accepts(failed, "base")).alias("base_failed"),
         quality.accepts(failed, quality.CURRENT_POLICY).alias("kept"), failed.alias("failed_rules"))
