@@ -67,7 +67,12 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # company, so frequent passages don't gather in one task.
             order = np.lexsort((place, doc, covered, gram))
             gram, covered, doc, place = gram[order], covered[order], doc[order], place[order]
-            known = np.concatenate(([False], (gram[1:] == gram[:-1]) & (covered[1:] == covered[:-1])))[: len(gram)]
+            same = np.concatenate(([False], (gram[1:] == gram[:-1]) & (covered[1:] == covered[:-1])))[: len(gram)]
+            # A document listed twice has each place twice; that is one place, not a repeat.
+            earliest = np.maximum.accumulate(np.where(same, 0, np.arange(len(gram))))
+            known = (doc != doc[earliest]) | (place != place[earliest])
+            once = known | ~same
+            gram, covered, doc, place, known = gram[once], covered[once], doc[once], place[once], known[once]
             gram = np.where(known, doc * 1_000_003 + place, gram)
             yield pd.DataFrame({"gram": gram, "covered": covered, "known": known, "id": doc, "place": place})
 
@@ -90,7 +95,7 @@ def _window_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc, text, places in zip(batch["id"], batch["text"], batch["open"]):
             if places is None or not len(places):
                 continue
-            places = np.sort(np.asarray(places, np.int64))
+            places = np.unique(np.asarray(places, np.int64))
             begins, counts = places >> _SPAN & ((1 << _START) - 1), (places & ((1 << _SPAN) - 1)) + 1
             starts = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
@@ -145,7 +150,7 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
               .mapInPandas(_anchor_rows, "gram long, covered long, known boolean, id long, place long"))
     by_gram = Window.partitionBy("gram")
     by_bytes = Window.partitionBy("gram", "covered").orderBy("id", "place")
-    judged = places.select("id", "place", (F.col("known") | (F.row_number().over(by_bytes) > 1)).alias("again"),
+    judged = places.select("id", "place", (F.col("known") | (F.rank().over(by_bytes) > 1)).alias("again"),
                            (F.min("covered").over(by_gram) != F.max("covered").over(by_gram)).alias("mixed"))
     text_print = F.shiftright("place", _START + _SPAN)
     found = stored(judged.where("again or mixed").groupBy("id", text_print.alias("print"))
@@ -156,7 +161,7 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     windows = (dealt.join(found.select("id", "print", "open"), ["id", "print"], "left").select("no_key", "id", "text", "open")
                .mapInPandas(_window_rows, "window long, id long, place long"))
     in_order = Window.partitionBy("window").orderBy("id", "place")
-    late = (windows.withColumn("n", F.row_number().over(in_order)).where("n > 1")
+    late = (windows.withColumn("n", F.rank().over(in_order)).where("n > 1")
             .groupBy("id", text_print.alias("print")).agg(F.collect_set("place").alias("late")))
     cut = (dealt.join(found.select("id", "print", "done"), ["id", "print"], "left").join(late, ["id", "print"], "left")
            .select(F.when(~F.col("no_key"), F.col("id")).cast(docs.schema[key].dataType).alias(key), _cut("text", "done", "late").alias("cut")))

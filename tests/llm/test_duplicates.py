@@ -93,6 +93,17 @@ def test_byte_windows_on_odd_rows(spark):
     assert byte_windows.remove_repeated_bytes(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_documents_listed_twice_keep_their_bytes(spark, parts):
+    rng = random.Random(12)
+    once = "".join(rng.choice("abcdefgh ") for _ in range(900))
+    docs = [(-1, once), *repeated_texts()]
+    got = byte_windows.remove_repeated_bytes(spark.createDataFrame(docs + docs, DOCS).repartition(parts)).collect()
+    want = brute_bytes(docs)
+    assert want[-1] == once.encode()
+    assert Counter((r["doc_id"], bytes(r["kept"])) for r in got) == Counter({(i, kept): 2 for i, kept in want.items()})
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = np.random.default_rng(7)
     errors = []
