@@ -40,11 +40,16 @@ class Line(NamedTuple):
 
 
 class _Lines(HTMLParser):
-    """Collects the text of each block that is not hidden or furniture."""
+    """Collects the text of each block that is not hidden or furniture.
 
-    def __init__(self) -> None:
+    A form or an element with a telling name may also wrap the whole page, so the main
+    element or an article in it is content again.  ``wrappers`` reads all that they hold.
+    """
+
+    def __init__(self, wrappers: bool = False) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.wrappers = wrappers
+        self.open: list[tuple[str, int]] = []  # with what ``skipping`` was before
         self.skipping = self.articles = 0
         self.parts: list[str] = []
         self.lines: list[Line] = []
@@ -65,13 +70,30 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.flush()
             self.prose = tag in PROSE
-        content = tag in ("article", "main", "body", "html")
-        header = tag == "header" and self.articles
-        skip = tag in HIDDEN or (tag in FURNITURE and not header) or (
-            not content and any(k in ("class", "id", "role") and v and NAMES.search(v) for k, v in attrs))
-        self.open.append((tag, skip))
-        self.skipping += skip
-        self.articles += tag in ("article", "main")
+        names = [name for name, _ in self.open]
+        if "head" in names and (tag == "body" or (tag in BLOCKS and names[-1] == "head")):
+            self.close_to("head")  # its end tag is optional
+            names = [name for name, _ in self.open]
+        named = any(k in ("class", "id", "role") and v and NAMES.search(v) for k, v in attrs)
+        before = self.skipping
+        if tag in ("article", "main"):
+            # Articles in a sidebar or menu are teasers, those named as comments are comments.
+            inside = HIDDEN if tag == "main" else HIDDEN | FURNITURE - {"form"}
+            if not self.articles and not (named and tag == "article") and inside.isdisjoint(names):
+                self.skipping = 0
+            self.articles += 1
+        elif tag in HIDDEN or (tag in FURNITURE and not (tag == "header" and self.articles) and not (tag == "form" and self.wrappers)):
+            self.skipping += 1
+        elif tag not in ("body", "html") and named and not self.wrappers:
+            self.skipping += 1
+        self.open.append((tag, before))
+
+    def close_to(self, tag: str) -> None:
+        while self.open:
+            name, self.skipping = self.open.pop()
+            self.articles -= name in ("article", "main")
+            if name == tag:
+                break
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -79,12 +101,7 @@ class _Lines(HTMLParser):
         if not any(name == tag for name, _ in self.open):
             return
         # A block's end closes what was left open inside it; an inline end closes only itself.
-        while self.open:
-            name, skip = self.open.pop()
-            self.skipping -= skip
-            self.articles -= name in ("article", "main")
-            if name == tag:
-                break
+        self.close_to(tag)
         if tag in BLOCKS:
             self.prose = False
 
@@ -94,8 +111,16 @@ class _Lines(HTMLParser):
 
 
 def lines(html: str | None) -> list[Line]:
-    """The visible lines of a page in order; a null page has none."""
-    parser = _Lines()
+    """The visible lines of a page in order; a null page has none.
+
+    Where nothing is left, a wrapper held the whole page, and its paragraphs count.
+    """
+    found = _read(html, False)
+    return found or [x for x in _read(html, True) if x.prose]
+
+
+def _read(html: str | None, wrappers: bool) -> list[Line]:
+    parser = _Lines(wrappers)
     parser.feed(html or "")
     parser.close()
     parser.flush()

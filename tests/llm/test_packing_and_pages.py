@@ -80,6 +80,14 @@ def test_article_text():
     assert pages.main_text(pages.lines(None), []) == pages.main_text(pages.lines(""), []) == ""
 
 
+def test_skipped_wrappers_keep_their_article():
+    story = "<article><h1>Head</h1><p>Story</p><div id=comments><article><p>First!</p></article></div></article>"
+    for page in (f'<body><div class="layout with-sidebar">{story}</div>', f"<body><form><nav>Menu</nav>{story}</form>",
+                 f"<head><title>T</title><body>{story}", f"<head><title>T</title>{story}", "<form><h1>Head</h1><p>Story</p></form>"):
+        assert pages.main_text(pages.lines(page), []) == "Head\n\nStory", page
+    assert pages.lines(f"<template>{story}</template><aside>{story}</aside>") == []
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     def length(a, b):
         row = [0] * (len(b) + 1)
