@@ -1,8 +1,8 @@
 """Main text of web pages by nearest-URL differencing.
 
 Pages of one host that lie next to each other in the order of their paths share their
-template.  Each page is aligned with such a neighbour line by line; lines of the longest
-common subsequence are template and go.  The paragraphs of an explicit article element are
+template.  Each page is aligned line by line with such a neighbour, and a copy with the last
+page that differs; lines of the longest common subsequence are template and go.  The paragraphs of an explicit article element are
 content even if another page quotes them, and elements that never hold content (menus,
 forms, scripts, ...) are left out from the start.
 """
@@ -154,17 +154,25 @@ def common(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(page: list[Line], neighbour: list[Line]) -> str:
-    """The page's content lines, joined by an empty line."""
+def template(page: list[Line], other: list[Line]) -> set[int] | None:
+    """Positions of the lines that two pages share, or None if one is a copy of the other."""
     texts = [x.text for x in page]
-    shared = common(texts, [x.text for x in neighbour])
-    if sum(len(texts[i]) for i in shared) > COPY_SHARE * sum(map(len, texts)):
-        shared = set()
+    shared = common(texts, [x.text for x in other])
+    return None if sum(len(texts[i]) for i in shared) > COPY_SHARE * sum(map(len, texts)) else shared
+
+
+def content(page: list[Line], shared: set[int]) -> str:
+    """The page's content lines, joined by an empty line."""
     has_article = any(x.article for x in page)
     return "\n\n".join(x.text for i, x in enumerate(page)
                        if (x.article and (x.prose or i not in shared)) or (not has_article and i not in shared))
 
 
+def main_text(page: list[Line], neighbour: list[Line]) -> str:
+    """The page's content next to one neighbour; copies don't delete each other."""
+    return content(page, template(page, neighbour) or set())
+
+
 def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
 
@@ -177,9 +185,10 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     """``key``, ``url``, ``text`` and ``n_chars`` of every page.
 
     Pages are dealt out by ranges of (host, path), so a host of any size spreads over many
-    tasks, and each is compared with the page before it, the first of a host in a range
-    with the one after it.  A null page has an empty text; a page without address is
-    compared with other such pages; repeated rows are copies and don't delete each other.
+    tasks, and each is compared with the page before it.  Copies don't delete each other:
+    a copy is compared with the last page of the host that differed.  The first pages of a
+    host in a range wait for the first page that differs from them.  A null page has an
+    empty text; a page without address is compared with other such pages.
     """
     names = {"host": host(F.coalesce(F.col(url), F.lit(""))), "path": path(F.coalesce(F.col(url), F.lit("")))}
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"),
@@ -188,24 +197,35 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     schema = StructType().add(key, pages.schema[key].dataType).add(url, "string").add("text", "string").add("n_chars", "long")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before: tuple[str, list[Line]] | None = None
-        waiting = None
+        here: str | None = None
+        last: list[Line] = []
+        different: list[Line] = []
+        waiting: list[tuple] = []
         for batch in batches:
             out = []
-            for k, u, page, at in zip(batch["key"].astype(object), batch["url"], batch["html"], batch["host"]):
-                now = (at, lines(page))
-                if waiting:
-                    near = now[1] if waiting[2] == at else []
-                    out.append((*waiting[:2], main_text(waiting[3], near)))
-                    waiting = None
-                if before and before[0] == at:
-                    out.append((k, u, main_text(now[1], before[1])))
+            for k, u, source, at in zip(batch["key"].astype(object), batch["url"], batch["html"], batch["host"]):
+                page = lines(source)
+                if at != here:
+                    out += [(*row, content(w, set())) for *row, w in waiting]
+                    here, last, different, waiting = at, [], [], []
+                if not page:
+                    out.append((k, u, ""))
+                    continue
+                shared = template(page, last) if last else None
+                if shared is not None:
+                    different = last
+                    out += [(*row, main_text(w, page)) for *row, w in waiting]
+                    waiting = []
+                elif different:
+                    shared = template(page, different) or set()
+                if shared is None:
+                    waiting.append((k, u, page))
                 else:
-                    waiting = (k, u, *now)
-                before = now
+                    out.append((k, u, content(page, shared)))
+                last = page
             yield _frame(out, schema, batch["key"].dtype)
         if waiting:
-            yield _frame([(*waiting[:2], main_text(waiting[3], []))], schema, None)
+            yield _frame([(*row, content(w, set())) for *row, w in waiting], schema, None)
 
     return ordered.mapInPandas(run, schema)
 

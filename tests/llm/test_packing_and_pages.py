@@ -119,6 +119,18 @@ def test_template_lines_go_by_neighbour(spark):
     assert pages.extract(table.limit(0)).count() == 0
 
 
+def test_template_lines_go_from_copies(spark):
+    page = "<div>Daily Example</div><div>{}</div><div>Read also our letter</div>"
+    story = "a story that many pages of this host repeat word for word, and that is much longer than the lines around it"
+    other = "another story, about something else, which stands on one page only and is as long as the first"
+    for name in ("a", "z"):  # the page that differs comes before or after the copies
+        rows = [(i, f"http://a.example/m/{i}", page.format(story)) for i in range(30)] + [(99, f"http://a.example/{name}", page.format(other))]
+        table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+        text = {r["page_id"]: r["text"] for r in pages.extract(table).coalesce(1).collect()}
+        alone = [i for i, t in text.items() if t not in (story, other)]
+        assert len(text) == 31 and all(story in text[i] for i in range(30)) and len(alone) <= 1, alone
+
+
 def test_pipeline_keeps_columns_and_packs(spark, data_dir):
     import corpus_pipeline
 
