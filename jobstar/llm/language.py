@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobstar.llm.schema import record
 
-#: Labelled rows that the dictionaries are made from, for each language, on average.
+#: Different labelled texts that the dictionaries are made from, for each language, on average.
 SAMPLE_ROWS = 200
 #: Bytes of a language's dictionary.
 DICTIONARY_BYTES = 110_000
@@ -39,17 +39,20 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
           dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Dictionaries by language from a bounded sample of the labelled rows.
 
-    Rows are counted by language first; a hash of the text then picks about ``sample_rows``
-    of each, whichever rows hold it.  Rows without language or text are not used.
+    Different texts are counted by language first; their hash then picks about
+    ``sample_rows`` of each, so copies neither fill a dictionary nor enlarge the sample.
+    Rows without language or text are not used.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = rows.select("lang", F.xxhash64("text").alias("print")).distinct()
+    counts = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, sample_rows / n)])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     passage = F.substring("text", 1, 4 * dictionary_bytes // sample_rows)
-    picked = rows.where(place < share[F.col("lang")]).select("lang", passage.alias("text"), place.alias("place"))
+    picked = (rows.where(place < share[F.col("lang")]).groupBy("lang", F.xxhash64("text").alias("print"))
+              .agg(F.min(passage).alias("text"), F.min(place).alias("place")))
     found: dict[str, list[bytes]] = {name: [] for name in counts}
     for row in sorted(picked.collect(), key=lambda r: (r["lang"], r["place"], r["text"])):
         found[row["lang"]].append(wording(row["text"]))
