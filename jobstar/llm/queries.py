@@ -12,12 +12,14 @@ from jobstar.llm import (
     bagminhash,
     byte_windows,
     credentials,
+    filter_audit,
     language,
     licenses,
     line_windows,
     packing,
     pages,
     quality,
+    subwords,
     tiling,
 )
 from jobstar.session import read_table
@@ -91,3 +93,17 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.with_ledger(docs.select("doc_id", "text"), marks=marks).select(
         "doc_id", *[F.col("ledger")[m].alias(m) for m in measures], (~quality.accepts(failed, "base")).alias("base_failed"),
         quality.accepts(failed, quality.CURRENT_POLICY).alias("kept"), failed.alias("failed_rules"))
+
+
+def subword_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the pieces of every document and of what they decode to; ``TOKENIZER_DIR`` names the model's folder."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces = subwords.with_pieces(documents(spark, tables_dir).select("doc_id", "text"), model)
+    ids = F.array_join(F.col("pieces.ids").cast("array<string>"), ",")
+    return pieces.select("doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                         F.sha2("pieces.decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters do to the documents of each source in each order."""
+    return filter_audit.audit(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
