@@ -9,21 +9,21 @@ projected back to a span of the text as it was.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from jobstar.llm.schema import record
 
 SPACE = "▁"
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_CACHED, _LONGEST_KEPT = 500_000, 60
+#: Characters of text that are encoded before their pieces leave the worker, unless one text is longer.
+BATCH = 1 << 21
 
 _PIECES = record(ids=ArrayType(IntegerType()), offsets=ArrayType(IntegerType()), decoded="string")
 
@@ -125,30 +125,8 @@ class Pieces(NamedTuple):
     offsets: np.ndarray
 
 
-class Words:
-    """Splits words into piece ids, frequent ones once."""
-
-    def __init__(self, split: Callable[..., list[list[int]]]) -> None:
-        self.split = split
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        words = _WORD.findall(text)
-        if len(self.known) >= _CACHED:
-            self.known.clear()
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        found = dict(zip(new, (np.array(x, np.int32).tobytes() for x in self.split(new, num_threads=1))))
-        known.update((w, ids) for w, ids in found.items() if len(w) <= _LONGEST_KEPT)
-        return np.frombuffer(b"".join([known[w] if w in known else found[w] for w in words]), np.int32)
-
-
 class Coder:
-    """A SentencePiece model whose normalisation is done here and whose splitting is done by the library.
-
-    Most models have no piece that goes on after a word's end.  Then no merge crosses it, so
-    words are split one by one, and frequent words once.
-    """
+    """A SentencePiece model whose normalisation is done here and whose splitting is done by the library."""
 
     def __init__(self, model: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -164,31 +142,27 @@ class Coder:
         spec.Clear()
         spec.name, spec.add_dummy_prefix, spec.remove_extra_whitespaces, spec.escape_whitespaces = "identity", False, False, False
         self.split = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.lengths = np.array([len(p.piece) for p in proto.pieces])
         # Characters without a piece are spelled in bytes; the last byte stands for the character.
-        self.byte = np.array([int(p.piece[1:-1], 16) if p.type == kinds.BYTE else -1 for p in proto.pieces])
+        self.lengths = np.array([1 if p.type == kinds.BYTE else len(p.piece) for p in proto.pieces])
+        self.goes_on = np.array([p.type == kinds.BYTE and 0x80 <= int(p.piece[1:-1], 16) < 0xC0 for p in proto.pieces])
         self.unknown = proto.trainer_spec.unk_id
-        self.words = None if any(re.search(f"[^{SPACE}]{SPACE}", p.piece) for p in proto.pieces) else Words(self.split.encode)
 
     def encode(self, text: str) -> Pieces:
         new, origin = self.normalise(text)
-        if self.words is None:
-            ids = np.array(self.split.encode(new), np.int32)
-        else:
-            ids = self.words.ids(new)
+        ids = self.split.encode(new, return_type="numpy")
         if self.unknown in ids:
             # Neighbouring unknown characters share one piece, whose length only the library knows.
             found = self.split.encode(new, return_type="proto").pieces
             ids = np.array([p.id for p in found], np.int32)
             ends = np.searchsorted(utf8_offsets(new), [p.end for p in found])
         else:
-            byte = self.byte[ids]
-            more = np.append((byte[1:] & 0xC0) == 0x80, False) & (np.append(byte[1:], -1) >= 0)
-            ends = np.cumsum(np.where(byte >= 0, ~more, self.lengths[ids]))
+            lengths = self.lengths[ids]
+            lengths[:-1][self.goes_on[ids[1:]]] = 0
+            ends = np.cumsum(lengths)
         return Pieces(ids, origin[np.concatenate([[0], ends]).astype(np.int64)].astype(np.int32))
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.whole.decode(ids.tolist())
+        return self.whole.decode(ids)
 
 
 @cache
@@ -203,17 +177,28 @@ def with_pieces(docs: DataFrame, model: str, text: str = "text", found: str = "p
 
     Whole texts are encoded, without begin or end ids.  A null text is encoded as an empty one,
     which has no pieces and one offset; rows stay where they are and repeated rows get equal
-    results; a column already named ``found`` is replaced.  ``model`` is a file that must exist
+    results; a column already named ``found`` is replaced.  Other columns pass through a Python
+    worker with the text, so select what is needed first.  ``model`` is a file that must exist
     on every executor.
     """
+    others = [c for c in docs.columns if c != found]
+    at = others.index(text)
 
-    @F.pandas_udf(_PIECES)
-    def run(texts: pd.Series) -> pd.DataFrame:
-        known = coder(model)
-        rows = []
-        for value in texts:
-            pieces = known.encode(value or "")
-            rows.append((*pieces, known.decode(pieces.ids)))
-        return pd.DataFrame(rows, columns=_PIECES.names)
+    def encoded(known: Coder, batch: pa.RecordBatch) -> pa.RecordBatch:
+        pieces = [known.encode(t or "") for t in batch.column(at).to_pylist()]
+        lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in part])]).astype(np.int32), np.concatenate(part))
+                 for part in zip(*pieces)]
+        column = pa.StructArray.from_arrays([*lists, pa.array([known.decode(p.ids) for p in pieces], pa.string())], _PIECES.names)
+        return pa.RecordBatch.from_arrays([*batch.columns, column], [*others, found])
 
-    return docs.withColumn(found, run(F.col(text)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = coder(model)
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(at)), 0).to_numpy(zero_copy_only=False))
+            first = 0
+            while first < len(sizes):
+                last = max(first + 1, int(np.searchsorted(sizes, BATCH + (sizes[first - 1] if first else 0), "right")))
+                yield encoded(known, batch.slice(first, last - first))
+                first = last
+
+    return docs.select(*others).mapInArrow(run, StructType([*docs.select(*others).schema, StructField(found, _PIECES)]))
