@@ -98,9 +98,9 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     counts = texts.groupBy("lang", "toxic").agg(F.count(F.lit(1)).alias("n")).collect()
     if {r["toxic"] for r in counts} != {True, False}:
         return Marks()
-    share = F.create_map(*[F.lit(x) for r in counts for x in (f"{r['toxic']} {r['lang']}".lower(), SAMPLE_TEXTS / r["n"])])
+    share = F.create_map(*[F.lit(x) for r in counts for x in (f"{int(r['toxic'])} {r['lang']}", SAMPLE_TEXTS / r["n"])])
     place = F.pmod("print", F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = texts.where(place < share[F.lower(F.concat_ws(" ", F.col("toxic").cast("string"), "lang"))])
+    picked = texts.where(place < share[F.concat_ws(" ", F.col("toxic").cast("int").cast("string"), "lang")])
     passages = (rows.select("lang", "print", F.substring("text", 1, PASSAGE).alias("text")).join(F.broadcast(picked), ["lang", "print"])
                 .groupBy("lang", "toxic", "print").agg(F.min("text").alias("text")))
     found: dict[bool, dict[str, list[str]]] = {True: {}, False: {}}

@@ -29,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Patterns that need complementary parts.
 IDENTIFIER = re.compile(r"""\b(?i:user_?name|user|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@+-]{3,}""", re.ASCII)
 ENDPOINT = re.compile(r"""\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|ftp)://[^\s"'<>]+""")
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,128}={0,2}(?![A-Za-z0-9+/_=-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}+={0,2}+(?![A-Za-z0-9+/_=-])")
 
 BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
 KINDS = ("assign", "access", "hex", "identifier", "endpoint", "random")
@@ -55,6 +55,17 @@ def _near(starts: list[int], span: Span, low: int, high: int) -> bool:
     return i < len(starts) and starts[i] < min(high, span[1] + REACH)
 
 
+def merged(spans: list[Span]) -> list[tuple[int, int]]:
+    """The sorted stretches of text that the spans cover together."""
+    out: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def linked_spans(text: str, base: list[Span]) -> Iterator[Span]:
     """Weak parts whose complement co-occurs, found by joining sorted intervals.
 
@@ -65,12 +76,12 @@ def linked_spans(text: str, base: list[Span]) -> Iterator[Span]:
     keys = [s for s in base if s[2] == "access"]
     if not names and not keys:
         return
-    known = sorted(base)
-    bounds = [s[0] for s in known]
+    known = merged(base)
+    bounds = [start for start, _ in known]
 
     def covered(m: re.Match) -> bool:
         i = bisect_left(bounds, m.end())
-        return any(known[j][1] > m.start() for j in range(max(0, i - 3), i))
+        return i > 0 and known[i - 1][1] > m.start()
 
     values = [(m.start(), m.end(), "random") for m in RANDOM.finditer(text) if _looks_random(m[0]) and not covered(m)]
     addresses = [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)] if "://" in text else []

@@ -23,8 +23,8 @@ DICTIONARY_BYTES = 110_000
 #: The runner-up must be larger by this share, or the answer is not reliable.
 LEAST_MARGIN = 0.02
 UNKNOWN = "und"
-#: Texts that fit with their dictionary into the compressor's window.
-WINDOW_TEXT = 1 << 20
+#: Bytes that are compressed together at most.  A longer block would learn from itself what the dictionary should tell.
+BLOCK_BYTES = 1 << 14
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 _ANSWER = record(lang_pred="string", score="double", reliable="boolean")
@@ -35,12 +35,19 @@ def wording(text: str) -> bytes:
     return _NO_LETTERS.sub(" ", text.lower()).encode("utf-8", "surrogatepass")
 
 
+def blocks(data: bytes) -> list[bytes]:
+    """Parts of about equal size, as few as ``BLOCK_BYTES`` allows."""
+    size = -(-len(data) // -(-len(data) // BLOCK_BYTES))
+    return [data[i : i + size] for i in range(0, len(data), size)]
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS,
           dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Dictionaries by language from a bounded sample of the labelled rows.
 
     Different texts are counted by language first; their hash then picks about
-    ``sample_rows`` of each, so copies neither fill a dictionary nor enlarge the sample.
+    ``sample_rows`` of each, so copies neither fill a dictionary nor enlarge the sample.  Only
+    the start of a sampled text is read, as much as gives each an equal share of the dictionary.
     Rows without language or text are not used.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
@@ -68,15 +75,15 @@ def classifier(dictionaries: dict[str, bytes]):
         known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         # Syllables are short, so matches of four bytes must count.
         settings = zstandard.ZstdCompressionParameters.from_level(
-            6, source_size=WINDOW_TEXT, dict_size=len(content), min_match=4, write_content_size=False, write_dict_id=False)
+            6, source_size=1 << 20, dict_size=len(content), min_match=4, write_content_size=False, write_dict_id=False)
         known.precompute_compress(compression_params=settings)
         coders[name] = zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
 
     def classify(text: str | None) -> tuple[str, float, bool]:
         if not coders or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
-        data = wording(text)
-        sizes = sorted((len(coder.compress(data)), name) for name, coder in coders.items())
+        parts = blocks(wording(text))
+        sizes = sorted((sum(len(coder.compress(part)) for part in parts), name) for name, coder in coders.items())
         margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
         return sizes[0][1], margin, margin >= LEAST_MARGIN
 

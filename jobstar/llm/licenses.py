@@ -42,15 +42,26 @@ TEMPLATES = {
         and to permit persons to whom the software is furnished to do so subject to the following conditions the above
         copyright notice and this permission notice [[including the next paragraph]] shall be included in all copies or
         substantial portions of the software the software is provided as is without warranty of any kind""",
+    "lgpl": """gnu lesser general public license [[as published by the free software foundation]] [[either]] [[version {1}]]""",
+    "agpl": """gnu affero general public license [[as published by the free software foundation]] [[either]] [[version {1}]]""",
+    "mpl-2.0": """[[subject to the terms of the]] mozilla public license [[v]] [[version]] 2 0""",
+    "epl-2.0": """[[under the terms of the]] eclipse public license [[v]] [[version]] 2 0""",
+    "unlicense": """this is free and unencumbered software released into the public domain""",
+    "cc0-1.0": """[[creative commons]] cc0 1 0 [[universal]]""",
     "isc": """permission to use copy modify and or distribute this software for any purpose with or without fee is
         hereby granted provided that the above copyright notice and this permission notice appear in all copies""",
     "bsd-2-clause": """redistribution and use in source and binary forms with or without modification are permitted
         provided that the following conditions are met [[1]] redistributions of source code must retain the above
         copyright notice this list of conditions and the following disclaimer [[2]] redistributions in binary form must
         reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation
-        and or other materials provided with the distribution [[3]] [[neither the name of {12} nor the names of its
+        and or other materials provided with the distribution this software is provided by {12} as is""",
+    "bsd-3-clause": """redistribution and use in source and binary forms with or without modification are permitted
+        provided that the following conditions are met [[1]] redistributions of source code must retain the above
+        copyright notice this list of conditions and the following disclaimer [[2]] redistributions in binary form must
+        reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation
+        and or other materials provided with the distribution [[3]] neither the name of {12} nor the names of its
         contributors may be used to endorse or promote products derived from this software without specific prior
-        written permission]] this software is provided by {12} as is""",
+        written permission this software is provided by {12} as is""",
 }
 
 # Lower-cases A-Z and turns every other ASCII character than letters and digits into a space.

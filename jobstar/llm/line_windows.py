@@ -14,10 +14,15 @@ from pyspark.sql import types as T
 WINDOW = 3
 
 
+def is_blank(text: Column) -> Column:
+    """Whether there is only white space, such as the carriage return of an empty line."""
+    return F.btrim(text, F.lit(" \t\r\n\x0b\x0c")) == ""
+
+
 def _windows(text: Column) -> Column:
     """Struct of first line, last line and two hashes for each window of non-blank lines."""
     lines = F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(i.alias("at"), x.alias("line")))
-    full = F.filter(lines, lambda x: F.trim(x["line"]) != "")
+    full = F.filter(lines, lambda x: ~is_blank(x["line"]))
     hashed = F.transform(full, lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("h")))
     return F.transform(F.arrays_zip(hashed.alias("a"), F.slice(hashed, 2, F.size(hashed)).alias("b"),
                                     F.slice(hashed, 3, F.size(hashed)).alias("c")),

@@ -10,6 +10,7 @@ forms, scripts, ...) are left out from the start.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -29,6 +30,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
     r"sidebar|comments?|disqus|replies|respond|menu|nav\w*|breadcrumbs?|footer|masthead|share|social|related|pagination)(?:$|[\s_-])", re.I)
+# End tags that HTML lets a page leave out: which open elements a start tag ends, and which elements it does not look beyond.
+CELLS, ROWS = frozenset(["td", "th"]), frozenset(["tr", "td", "th"])
+ENDS = {
+    "li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])),
+    "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "td": (CELLS, frozenset(["tr", "table"])),
+    "th": (CELLS, frozenset(["tr", "table"])),
+    "tr": (ROWS, frozenset(["table"])),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], (ROWS | {"thead", "tbody", "tfoot"}, frozenset(["table"]))),
+}
+PARAGRAPH = (frozenset(["p"]), frozenset(["button", "object", "table", *ROWS]))
 #: Neighbours that share more than this part of a page's text are copies, not two pages of one template.
 COPY_SHARE = 0.7
 
@@ -50,6 +63,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.wrappers = wrappers
         self.open: list[tuple[str, int]] = []  # with what ``skipping`` was before
+        self.times: Counter[str] = Counter()  # how often each element is open
         self.skipping = self.articles = 0
         self.parts: list[str] = []
         self.lines: list[Line] = []
@@ -70,16 +84,17 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.flush()
             self.prose = tag in PROSE
-        names = [name for name, _ in self.open]
-        if "head" in names and (tag == "body" or (tag in BLOCKS and names[-1] == "head")):
+            self.close_before(*PARAGRAPH)
+        if self.times["head"] and (tag == "body" or (tag in BLOCKS and self.open[-1][0] == "head")):
             self.close_to("head")  # its end tag is optional
-            names = [name for name, _ in self.open]
+        if tag in ENDS:
+            self.close_before(*ENDS[tag])
         named = any(k in ("class", "id", "role") and v and NAMES.search(v) for k, v in attrs)
         before = self.skipping
         if tag in ("article", "main"):
             # Articles in a sidebar or menu are teasers, those named as comments are comments.
             inside = HIDDEN if tag == "main" else HIDDEN | FURNITURE - {"form"}
-            if not self.articles and not (named and tag == "article") and inside.isdisjoint(names):
+            if not self.articles and not (named and tag == "article") and not any(self.times[name] for name in inside):
                 self.skipping = 0
             self.articles += 1
         elif tag in HIDDEN or (tag in FURNITURE and not (tag == "header" and self.articles) and not (tag == "form" and self.wrappers)):
@@ -87,10 +102,25 @@ class _Lines(HTMLParser):
         elif tag not in ("body", "html") and named and not self.wrappers:
             self.skipping += 1
         self.open.append((tag, before))
+        self.times[tag] += 1
+
+    def close_before(self, ended: frozenset[str], limits: frozenset[str]) -> None:
+        """Close the elements in ``ended`` that are open inside the innermost of ``limits``."""
+        if not any(self.times[name] for name in ended):
+            return
+        outermost = None
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in ended:
+                outermost = i
+            elif self.open[i][0] in limits:
+                break
+        while outermost is not None and len(self.open) > outermost:
+            self.close_to(self.open[-1][0])
 
     def close_to(self, tag: str) -> None:
         while self.open:
             name, self.skipping = self.open.pop()
+            self.times[name] -= 1
             self.articles -= name in ("article", "main")
             if name == tag:
                 break
@@ -98,7 +128,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        if not any(name == tag for name, _ in self.open):
+        if not self.times[tag]:
             return
         # A block's end closes what was left open inside it; an inline end closes only itself.
         self.close_to(tag)
