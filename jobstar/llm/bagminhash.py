@@ -84,11 +84,13 @@ def band_keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
         out: list[np.ndarray | list] = []
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        size = 0
         for text in texts:
             waiting.append(bag(text, hashes))
-            if sum(map(len, (b[0] for b in waiting[-1:]))) > _TOGETHER or len(waiting) >= 500:
+            size += len(waiting[-1][0])
+            if size > _TOGETHER or len(waiting) >= 500:
                 out += _keys(waiting)
-                waiting = []
+                waiting, size = [], 0
         yield pd.Series(out + _keys(waiting), dtype=object)
 
 
@@ -156,7 +158,8 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     members = stored(members.drop("size").join(company, "node"), "members")
     wanted = members.select("node").distinct()
-    texts = stored(source.select(text_node(F.col("text")).alias("node"), "text").join(wanted, "node").dropDuplicates(["node"]), "candidates")
+    # Copies are dropped first, so a task sends no more than one of each text.
+    texts = stored(source.select(text_node(F.col("text")).alias("node"), "text").dropDuplicates(["node"]).join(wanted, "node"), "candidates")
 
     links = stored(_verified(_to_leader(members), texts), "links")
     labels = components(links)

@@ -3,8 +3,9 @@
 Documents become pieces of at most one sequence.  The pieces that do not fill a sequence
 are dealt into shards of bounded size, and a grouping genetic algorithm packs each shard:
 a crossover injects whole well-filled sequences of one parent into the other, drops the
-sequences that would hold a piece twice, and best-fits what was displaced.  Each shard is
-evolved on several islands at once, whose best packings migrate between two epochs.
+sequences that would hold a piece twice, swaps displaced pieces into sequences that they
+fill better, and best-fits the rest.  Each shard is evolved on several islands at once, whose
+best packings migrate between two epochs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,12 +30,17 @@ from jobstar.llm.tables import stored
 SHARD_PIECES = 4096
 ISLANDS = 2
 POPULATION = 4
-GENERATIONS = 6
+GENERATIONS = 20
+#: An island gives up after so many generations that save no sequence.
+PATIENCE = 3
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 _CACHED = 500_000
+#: Runs of white space from this length on are left to the slower tokenizer; the fast one fails at a million.
+LONG_SPACE = 50_000
+_LONG_SPACE = re.compile(r"\s{%d}" % LONG_SPACE)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -68,8 +74,18 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.coder = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self.known = Chunks(self.coder.encode_ordinary)
+        self.folder = folder
+
+    @cached_property
+    def plain(self):
+        """The same vocabulary in the ``tokenizers`` library."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
 
     def __call__(self, text: str) -> bytes:
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return _packed(self.plain.encode(text, add_special_tokens=False).ids)
         if _INNER_SPACE.search(text) or any(s in text for s in SPECIAL):
             return _packed(self.coder.encode(text, allowed_special="all"))
         head, *rest = text.split(" ")
@@ -111,6 +127,45 @@ def pieces(docs: DataFrame, tokenizer_dir: str, key: str, text: str, length: int
     return docs.select(F.col(key), F.col(text)).mapInPandas(run, schema)
 
 
+class Waiting:
+    """Items without a bin, by length; bit masks of the lengths tell which one or two fill a gap best."""
+
+    def __init__(self, lengths: list[int], capacity: int, items: list[int]) -> None:
+        self.lengths, self.capacity = lengths, capacity
+        self.by_size: dict[int, list[int]] = {}
+        self.sizes = self.mirrored = 0  # bit s, and bit capacity - s, for each length s
+        for i in items:
+            self.put(i)
+
+    def put(self, item: int) -> None:
+        size = self.lengths[item]
+        self.by_size.setdefault(size, []).append(item)
+        self.sizes |= 1 << size
+        self.mirrored |= 1 << (self.capacity - size)
+
+    def take(self, size: int) -> int:
+        same = self.by_size[size]
+        if len(same) == 1:
+            self.sizes &= ~(1 << size)
+            self.mirrored &= ~(1 << (self.capacity - size))
+        return same.pop()
+
+    def items(self) -> list[int]:
+        return [i for same in self.by_size.values() for i in same]
+
+    def fitting(self, most: int, over: int) -> tuple[int, tuple[int, ...]]:
+        """The largest total length up to ``most`` and above ``over`` of one or two items, and their lengths."""
+        one = (self.sizes & ((1 << most + 1) - 1)).bit_length() - 1
+        for total in range(most, max(over, one), -1):
+            pairs = self.sizes & (self.mirrored >> (self.capacity - total))
+            while pairs:
+                a = (pairs & -pairs).bit_length() - 1
+                if 2 * a != total or len(self.by_size[a]) > 1:
+                    return total, (a, total - a)
+                pairs &= pairs - 1
+        return (one, (one,)) if one > over else (over, ())
+
+
 class Packing:
     """Bins of item numbers under a capacity, filled by best fit."""
 
@@ -143,6 +198,32 @@ class Packing:
             by_room.setdefault(room - size, []).append(b)
             open_rooms |= 1 << (room - size)
 
+    def exchange(self, items: list[int]) -> list[int]:
+        """Swap items into bins that they fill better, and return those that are then left over.
+
+        One or two of the items take the place of one or two in a bin when the bin gets fuller
+        without running over.  Every swap leaves shorter items, so this ends.
+        """
+        waiting = Waiting(self.lengths, self.capacity, items)
+        open_bins = [b for b, room in enumerate(self.room) if room]
+        while open_bins and waiting.sizes:
+            b = open_bins.pop()
+            items, room = self.bins[b], self.room[b]
+            groups = [[i] for i in items] + [[i, j] for n, i in enumerate(items) for j in items[n + 1 :]]
+            best = max(((waiting.fitting(size + room, size), group) for group in groups
+                        for size in [sum(self.lengths[i] for i in group)]), key=lambda x: x[0][0] - sum(self.lengths[i] for i in x[1]))
+            (total, sizes), group = best
+            if not sizes:
+                continue
+            new = [waiting.take(size) for size in sizes]
+            self.bins[b] = [i for i in items if i not in group] + new
+            self.room[b] += sum(self.lengths[i] for i in group) - total
+            for i in group:
+                waiting.put(i)
+            if self.room[b]:
+                open_bins.append(b)
+        return waiting.items()
+
     def cost(self) -> tuple[int, int]:
         """Fewer bins are better, then a less even filling, which leaves larger gaps to use."""
         return len(self.bins), -sum((self.capacity - room) ** 2 for room in self.room)
@@ -169,7 +250,7 @@ def crossover(a: Packing, b: Packing, rng: random.Random) -> Packing:
         displaced += child.bins[i]
         child.bins[i] = []
     child = Packing(a.lengths, a.capacity, [items for items in child.bins if items])
-    child.best_fit(displaced)
+    child.best_fit(child.exchange(displaced))
     return child
 
 
@@ -199,11 +280,14 @@ def evolve(lengths: list[int], capacity: int, seed: int, migrants: list[list[int
         other.best_fit(items[len(items) // 3 :])
         population.append(other)
     population.sort(key=Packing.cost)
+    since = 0
     for _ in range(GENERATIONS):
-        if population[0].cost()[0] <= least:
+        best = population[0].cost()[0]
+        if best <= least or since == PATIENCE:
             break
         children = [crossover(*rng.sample(population, 2), rng) for _ in range(POPULATION // 2)]
         population = sorted(population + children, key=Packing.cost)[:POPULATION]
+        since = 0 if population[0].cost()[0] < best else since + 1
     return population[0].genome()
 
 

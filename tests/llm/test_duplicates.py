@@ -16,7 +16,7 @@ def brute_lines(docs):
     seen, out = set(), {}
     for doc, text in sorted(docs):
         lines = text.split("\n")
-        full = [i for i, x in enumerate(lines) if x.strip(" ")]
+        full = [i for i, x in enumerate(lines) if x.strip(" \r\t")]
         gone = set()
         for a, b, c in zip(full, full[1:], full[2:]):
             window = (lines[a], lines[b], lines[c])
@@ -29,7 +29,7 @@ def brute_lines(docs):
 
 def test_line_windows_equal_brute_force(spark):
     rng = random.Random(3)
-    docs = [(i, "\n".join(rng.choice(["a", "b", "c", "", "dd"]) for _ in range(rng.randrange(12)))) for i in range(60)]
+    docs = [(i, "\n".join(rng.choice(["a", "b", "c", "", "\r", "dd"]) for _ in range(rng.randrange(12)))) for i in range(60)]
     got = line_windows.remove_repeated_lines(spark.createDataFrame(docs, DOCS))
     assert {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in got.collect()} == brute_lines(docs)
 
@@ -76,7 +76,6 @@ def test_byte_windows_equal_brute_force(spark, monkeypatch, part):
         monkeypatch.setattr(anchors, "PART", part)
         pieces = list(byte_windows._split(b"x" * 5000))
         assert all(any(s <= i and i + anchors.WIDTH <= s + len(p) for s, p in pieces) for i in range(5000 - anchors.WIDTH + 1))
-        return
     got = byte_windows.remove_repeated_bytes(spark.createDataFrame(docs, DOCS).repartition(5))
     want = brute_bytes(docs)
     for row in got.collect():

@@ -24,6 +24,32 @@ def test_ids_equal_the_tokenizer():
         assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_white_space_is_encoded():
+    reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    encode = packing.Encoder(FOLDER)
+    for text in ("\n" * 2_000_000, "a" + " " * 2_000_000 + "b", "x" * 1_500_000):
+        assert np.frombuffer(encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_genetic_search_beats_best_fit_on_triples():
+    # Triples that fill a sequence exactly, so the least number of sequences is known.
+    rng = random.Random(1)
+    for n in (20, 100, 300):
+        lengths = []
+        for _ in range(n):
+            a, b = rng.randint(390, 500), rng.randint(256, 262)
+            lengths += [a, b, 1024 - a - b]
+        rng.shuffle(lengths)
+        plain = packing.Packing(lengths, 1024)
+        plain.best_fit(list(range(3 * n)))
+        genome = packing.evolve(lengths, 1024, seed=n)
+        room = defaultdict(int)
+        for length, b in zip(lengths, genome):
+            room[b] += length
+        assert max(room.values()) <= 1024 and n <= len(room) < len(plain.bins)
+        assert len(room) <= 1.06 * n + 1
+
+
 def test_pieces_are_whole_but_the_first():
     ids = np.arange(2500, dtype="<u4").tobytes()
     assert [p[:3] for p in packing.cut(ids, 1024)] == [(0, 0, 452), (1, 452, 1024), (2, 1476, 1024)]
@@ -147,3 +173,12 @@ def test_pipeline_keeps_columns_and_packs(spark, data_dir):
     assert now.select("doc_id").distinct().count() == sizes[-1]
     packed = corpus_pipeline.STAGES[-1][1](spark, now, folder)
     assert packed.select("doc_id").distinct().count() == sizes[-1]
+
+
+def test_end_tags_may_be_left_out():
+    read = lambda html: [x.text for x in pages.lines(html)]
+    assert read('<article><h1>T</h1><p class="advert">Buy now<p>Real text one<p>Real text two</article>') == ["T", "Real text one", "Real text two"]
+    assert read('<article><ul><li class="share">x<li>content<ul><li>in<li class="ad">no</ul><li>last</ul></article>') == ["content", "in", "last"]
+    assert read("<article><table><tr><td class=ad>no<td>yes<tr><td>b<td><table><tr><td>in</table><td>c</table>"
+                "<dl><dt>a<dd class=share>x<dt>k</dl>") == ["yes", "b", "in", "c", "a", "k"]
+    assert len(read("<article>" + "<p>a" * 100_000)) == 100_000
