@@ -19,12 +19,13 @@ from jobstar.functions.salary import salary_bounds, split_pay_text
 from jobstar.functions.timestamps import ctime_timestamp, feed_timestamp
 from jobstar.operators import dimensions as dims
 from jobstar.operators import keys as keyops
+from jobstar.operators import places
 from jobstar.operators.quality import constraint_audit as audit_constraints
 from jobstar.operators.quality import gate, row_counts, warehouse_checks
 from jobstar.operators.warehouse import Warehouse
-from jobstar.plans import analytics, export, loads, upkeep
+from jobstar.plans import analytics, export, history, loads, search_index, upkeep
 from jobstar.plans import providers as prov
-from jobstar.schemas import DICE, FACT_COLUMNS
+from jobstar.schemas import DICE, FACT_COLUMNS, FEED, GITHUB, LANDING
 from jobstar.session import prepare, read_table, work_dir
 from jobstar.sources import csv_records, feeds, html, jsonlines, pages
 
@@ -117,11 +118,11 @@ def tags_bounded(spark, d):
 
 def companies_distinct(spark, d, source: str = "dice"):
     """New companies from CSV organizations ('dice') or yearly-ad agencies ('jobtech')."""
+    stored = _t(spark, d, "companies")
     if source == "jobtech":
-        staged, col = json_paths_stage(spark, d), "agency_name"
-    else:
-        staged, col = truncate_columns(spark, d), "organization"
-    return dims.companies_distinct(staged, col, _t(spark, d, "companies"))
+        # Years load in order and a stored company keeps its name, so the earliest year names it.
+        return dims.companies_distinct(json_paths_stage(spark, d), "agency_name", stored, rank_col="file_year")
+    return dims.companies_distinct(truncate_columns(spark, d), "organization", stored)
 
 
 def company_slug(spark, d):
@@ -443,18 +444,65 @@ def load_landing_companies(spark, d):
     return new
 
 
-def stale_postings(spark, d):
-    """Postings that expired before the latest run and were not listed again, after loading what was landed."""
-    wh = open_warehouse(spark, d, "stale-postings")
+def _load_daily_sources(wh: Warehouse, spark, d) -> None:
     steps = load_steps(spark, d)
     for name in ("load_github", "load_landing", "load_stackoverflow"):
         steps[name](wh)
+
+
+def _stale(wh: Warehouse, spark, d) -> DataFrame:
     landed = [_t(spark, d, name) for name in ("github_pages", "landing_pages", "rss_feeds")]
     runs = [t.select("run_date") for t in landed]
     latest = runs[0].unionByName(runs[1]).unionByName(runs[2]).agg(F.max("run_date")).first()[0]
     return upkeep.stale_postings(wh.facts(), upkeep.last_listings(*landed), latest)
 
 
+def stale_postings(spark, d):
+    """Postings that expired before the latest run and were not listed again, after loading what was landed."""
+    wh = open_warehouse(spark, d, "stale-postings")
+    _load_daily_sources(wh, spark, d)
+    return _stale(wh, spark, d)
+
+
+def search_index_changes(spark, d):
+    """What the daily loads change in a search index that holds the stored postings.
+
+    Only postings with a publication time have a document, and stale postings lose theirs.
+    """
+    wh = open_warehouse(spark, d, "search-index")
+    dated = lambda facts: export.search_documents(facts.where("published_at is not null"), wh.companies())
+    search_index.update_index(wh, dated(wh.facts()))
+    _load_daily_sources(wh, spark, d)
+    wh.append_companies(wh.stage(upkeep.new_landing_companies(_t(spark, d, "landing_companies"), wh.companies()), "landing_companies"))
+    return search_index.update_index(wh, dated(wh.facts().join(_stale(wh, spark, d).select("id"), "id", "left_anti")))
+
+
+def normalise_locations(spark, d):
+    """City and country of every stored posting, as far as its location names known places."""
+    api = _landing_staged(spark, d).select("city", "country_name", "country_code").where(
+        " and ".join(f"{c} is not null and btrim({c}) != ''" for c in ("city", "country_name", "country_code")))
+    ads = json_paths_stage(spark, d).where("address = 'Sverige' and btrim(city) != ''").select("city", F.lit("SE").alias("code"))
+    cities = api.select("city", F.col("country_code").alias("code")).unionByName(ads)
+    countries = api.select(F.col("country_name").alias("country"), F.col("country_code").alias("code"))
+    return places.resolve_locations(_facts(spark, d).select("id", "location"), cities, countries).select("id", "location", "city", "country_code")
+
+
+def posting_history(spark, d):
+    """Every version of each API and feed posting, with the days on which it was listed."""
+    return history.posting_history([prov.github_fact_rows(_github_staged(spark, d)), prov.landing_fact_rows(_landing_staged(spark, d)),
+                                    prov.feed_fact_rows(_rss_staged(spark, d))])
+
+
+def source_activity(spark, d):
+    """Runs, listed postings and new postings of each daily source, day by day."""
+    landed = {name: _t(spark, d, name) for name in ("github_pages", "landing_pages", "rss_feeds")}
+    run = lambda provider: [F.lit(provider).alias("provider_id"), F.col("run_date").cast("date").alias("run_date")]
+    runs = (landed["github_pages"].select("search", "run_date").distinct().select(*run(GITHUB))
+            .unionByName(landed["landing_pages"].select("market", "run_date").distinct().select(*run(LANDING)))
+            .unionByName(landed["rss_feeds"].select(*run(FEED))))
+    return history.source_activity(runs, upkeep.listings(*landed.values()))
+
+
 def star_init(spark, d):
     """Replace the three tables of a warehouse with empty ones and describe them."""
     return open_warehouse(spark, d, "star-init").init_empty().describe()

@@ -30,7 +30,6 @@ LANDING_SALARY_FREQUENCY = "anually"
 DICE_ID_SUFFIX = "-dice_com"
 
 
-
 def _fact(df: DataFrame, order: list[str], **cols) -> DataFrame:
     exprs = []
     for f in FACT_SCHEMA.fields:
@@ -172,9 +171,9 @@ def landing_vacancies(staged: DataFrame) -> DataFrame:
 # -- RSS feed --------------------------------------------------------------------------
 
 def feed_fact_rows(staged: DataFrame) -> DataFrame:
-    """Map staged feed items; order (run_date, feed, position in the document, fetch)."""
+    """Map staged feed items; order (run_date, feed, fetch, position), so of two fetches on a day the earlier one wins."""
     return _fact(
-        staged, ["run_date", "feed", "position", "fetch_id"],
+        staged, ["run_date", "feed", "fetch_id", "position"],
         id=namespaced_hash_id(F.col("id")),
         provider_id=F.lit(FEED),
         remote_id_on_provider=F.col("id"),

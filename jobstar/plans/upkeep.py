@@ -31,15 +31,20 @@ def new_landing_companies(records: DataFrame, companies: DataFrame) -> DataFrame
     return new_rows_anti_join(first.select("id", "name", "remote_url"), companies, "id").rows
 
 
-def last_listings(github_pages: DataFrame, landing_pages: DataFrame, rss_feeds: DataFrame) -> DataFrame:
-    """The latest run that listed each posting of the APIs and feeds: provider_id, id, last_seen."""
+def listings(github_pages: DataFrame, landing_pages: DataFrame, rss_feeds: DataFrame) -> DataFrame:
+    """A row for each time that a run of the APIs and feeds lists a posting: provider_id, id, run_date."""
     github = pages.github_postings(pages.kept_github_pages(github_pages))
     landing = pages.landing_postings(pages.kept_landing_pages(landing_pages))
     items = feeds.feed_items(rss_feeds)
-    listed = (github.select(F.lit(GITHUB).alias("provider_id"), "id", "run_date")
-              .unionByName(landing.select(F.lit(LANDING).alias("provider_id"), F.col("id").cast("string").alias("id"), "run_date"))
-              .unionByName(items.select(F.lit(FEED).alias("provider_id"), namespaced_hash_id(F.col("id")).alias("id"), "run_date")))
-    return listed.where(F.col("id").isNotNull()).groupBy("provider_id", "id").agg(F.max("run_date").cast("date").alias("last_seen"))
+    rows = (github.select(F.lit(GITHUB).alias("provider_id"), "id", "run_date")
+            .unionByName(landing.select(F.lit(LANDING).alias("provider_id"), F.col("id").cast("string").alias("id"), "run_date"))
+            .unionByName(items.select(F.lit(FEED).alias("provider_id"), namespaced_hash_id(F.col("id")).alias("id"), "run_date")))
+    return rows.where(F.col("id").isNotNull()).withColumn("run_date", F.col("run_date").cast("date"))
+
+
+def last_listings(github_pages: DataFrame, landing_pages: DataFrame, rss_feeds: DataFrame) -> DataFrame:
+    """The latest run that listed each posting of the APIs and feeds: provider_id, id, last_seen."""
+    return listings(github_pages, landing_pages, rss_feeds).groupBy("provider_id", "id").agg(F.max("run_date").alias("last_seen"))
 
 
 def stale_postings(facts: DataFrame, listings: DataFrame, latest_run) -> DataFrame:

@@ -7,6 +7,8 @@ Malformed records are set aside with a reason instead of failing the load.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,7 @@ from jobstar.schemas import DICE_STAGE_COLUMNS, DICE_WIDTHS
 # empty field never swallows the next comma.  Possessive quantifiers keep long quoted
 # fields from deep regex backtracking.
 _FIELD = ',("(?:[^"]++|"")*+"|[^,]*)'
-# Month and day with one or two digits and a four-digit year.
-DATE_SHAPE = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+#: Month and day with one or two digits and a four-digit year.
 DATE_FORMAT = "M/d/yyyy"
 DEFAULT_REJECT_BUDGET = 6000
 
@@ -40,14 +41,24 @@ def tokenize(records: DataFrame, record_col: str = "record") -> DataFrame:
     return records.withColumn("fields", F.transform(raw, _unquote))
 
 
-def _classified(records: DataFrame, columns: list[str], date_col: str | None) -> DataFrame:
+def date_shape(date_format: str) -> str:
+    """A regular expression for the texts that a date format of the letters y, M and d describes.
+
+    The parser takes a short year for a long one, so ``3/5/24`` must be ruled out first.
+    """
+    digits = lambda letters: "[0-9]{1,2}" if len(letters) == 1 else f"[0-9]{{{len(letters)}}}"
+    parts = re.findall("y+|M+|d+|[^yMd]+", date_format)
+    return "^" + "".join(digits(p) if p[0] in "yMd" else re.escape(p) for p in parts) + "$"
+
+
+def _classified(records: DataFrame, columns: list[str], date_col: str | None, date_format: str) -> DataFrame:
     tok = tokenize(records)
     n = len(columns)
     typed = [F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)]
     out = tok.select("*", F.size("fields").alias("_n_fields"), *typed).drop("fields")
     if date_col is not None:
         text = F.col(date_col)
-        parsed = F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, DATE_FORMAT))
+        parsed = F.when(text.rlike(date_shape(date_format)), F.try_to_date(text, date_format))
         bad_date = text.isNotNull() & parsed.isNull()
         out = out.withColumns({"_bad_date": bad_date, date_col: parsed})
     else:
@@ -57,9 +68,9 @@ def _classified(records: DataFrame, columns: list[str], date_col: str | None) ->
     return out.withColumn("_reject_reason", reason).drop("_n_fields", "_bad_date")
 
 
-def classify_dice_records(records: DataFrame) -> DataFrame:
+def classify_dice_records(records: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Every record with its 12 typed fields and a reject reason (NULL when good)."""
-    return _classified(records, DICE_STAGE_COLUMNS, "date_added")
+    return _classified(records, DICE_STAGE_COLUMNS, "date_added", date_format)
 
 
 def csv_stage(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,26 @@ def scan_run_date(spark: SparkSession, path: str, run_date) -> DataFrame:
     return scan_years(spark, path, [run_date.year])
 
 
+def year_files(spark: SparkSession, root: str, first: int | None = None, last: int | None = None) -> dict[int, str]:
+    """The files named ``<year>.json`` below a folder, by year, from ``first`` to ``last``.
+
+    Only names are looked at; no file is opened.
+    """
+    names = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+             .load(root).select("path"))
+    found = {int(m[1]): path for (path,) in names.collect() if (m := re.search(r"/([0-9]{4})\.json$", path))}
+    return {year: path for year, path in sorted(found.items()) if (first is None or year >= first) and (last is None or year <= last)}
+
+
+def read_years(spark: SparkSession, root: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """``file_year`` and ``line`` of the yearly files from ``first`` to ``last``; missing years give no rows."""
+    paths = list(year_files(spark, root, first, last).values())
+    if not paths:
+        return spark.createDataFrame([], "file_year int, line string")
+    year = F.regexp_extract(F.col("_metadata.file_name"), "^([0-9]{4})", 1).cast("int")
+    return spark.read.text(paths, lineSep="\n").select(year.alias("file_year"), F.col("value").alias("line"))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 def _paths_sql_columns() -> str:
