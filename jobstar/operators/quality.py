@@ -28,12 +28,17 @@ def row_counts(checks: list[tuple[str, DataFrame, Column | None]]) -> DataFrame:
                                           for df, found in tables.values()])
 
 
+def require_rows(name: str, rows: int) -> None:
+    """Raise naming the check if it found no row."""
+    if rows == 0:
+        raise EmptyTableError(f"data quality check failed: {name} returned no rows")
+
+
 def gate(report: DataFrame) -> DataFrame:
     """Raise naming the first empty check; otherwise return the counts, which are taken once."""
     rows = sorted(report.collect(), key=lambda r: r["_order"])
     for r in rows:
-        if r["row_count"] == 0:
-            raise EmptyTableError(f"data quality check failed: {r['check_name']} returned no rows")
+        require_rows(r["check_name"], r["row_count"])
     return report.sparkSession.createDataFrame([(r["check_name"], r["row_count"]) for r in rows],
                                                "check_name string, row_count bigint")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobstar.operators.keys import first_per_key, new_rows_anti_join
@@ -48,6 +48,8 @@ class Warehouse:
         self.base: dict[str, DataFrame] = {}
         # Which of this folder's own tables hold files (all of them for an existing folder).
         self.own = {"job_vacancies": True, "companies": True, "tags": True}
+        # Rows of each staging table and batch as last written, counted while they were written.
+        self.written: dict[str, int] = {}
 
     # -- creation -----------------------------------------------------------
     def init_empty(self) -> "Warehouse":
@@ -124,17 +126,19 @@ class Warehouse:
            .write.mode(mode).partitionBy("provider_id").parquet(self.fact_path))
         self.own["job_vacancies"] = True
 
+    def _write_counted(self, df: DataFrame, name: str, path: str) -> DataFrame:
+        rows = Observation()
+        df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.written[name] = rows.get["rows"]
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write a batch to its own folder and read it back (fixes its rows)."""
-        path = f"{self.root}/_batches/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self._write_counted(df, name, f"{self.root}/_batches/{name}-{uuid.uuid4().hex[:12]}")
 
     def replace_staging(self, df: DataFrame, name: str) -> DataFrame:
         """Replace a staging table with the current batch and read it back."""
-        path = f"{self.root}/staging/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self._write_counted(df, name, f"{self.root}/staging/{name}")
 
     def replace_facts(self, rows: DataFrame) -> None:
         """Replace the whole fact with rows that may come from it."""
@@ -145,7 +149,7 @@ class Warehouse:
     def append_fact(self, rows: DataFrame) -> int:
         batch = self.stage(conform(rows, FACT_SCHEMA), "job_vacancies")
         self.write_fact(batch, "append")
-        return batch.count()
+        return self.written["job_vacancies"]
 
     def append_companies(self, rows: DataFrame) -> None:
         """Append new company rows (one job; the commit protocol makes it all or nothing)."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobstar.operators import dimensions as dims
 from jobstar.operators.keys import first_per_key, new_rows_anti_join
-from jobstar.operators.quality import gate, row_counts
+from jobstar.operators.quality import gate, require_rows, row_counts
 from jobstar.operators.warehouse import Warehouse, conform
 from jobstar.plans import providers as prov
 from jobstar.schemas import DICE, FACT_COLUMNS, FACT_SCHEMA, FEED, GITHUB, JOBTECH, LANDING
@@ -56,7 +56,7 @@ def append_new_facts(wh: Warehouse, fact_rows: DataFrame, result: LoadResult, ex
     if before_append is not None:
         before_append(staged)
     wh.write_fact(staged, "append")
-    result.inserted["job_vacancies"] = staged.count()
+    result.inserted["job_vacancies"] = wh.written["job_vacancies"]
     result.rows = staged
     return staged
 
@@ -76,7 +76,7 @@ def load_dice(wh: Warehouse, records: DataFrame, budget: int = csv_records.DEFAU
     staged = wh.replace_staging(csv_records.truncate_columns(good), "dice_com_jobs")
     result.set_aside_rows["null_ids"] = staged.where(F.col("page_url").isNull())
     if gates:
-        _gate([("staging_dice_com_jobs", staged, None)])
+        require_rows("staging_dice_com_jobs", wh.written["dice_com_jobs"])
     wh.append_companies(dims.companies_distinct(staged, "organization", wh.companies()))
     wh.append_tags(dims.tags_bounded(staged, wh.tags()))
     facts = wh.facts()
@@ -100,7 +100,7 @@ def load_jobtech(wh: Warehouse, lines: DataFrame, years=None, gates: bool = True
         lines = lines.where(F.col("file_year").isin(sorted({int(y) for y in years})))
     staged = wh.replace_staging(jsonlines.json_paths_stage(lines), "jobtechdev_jobs")
     if gates:
-        _gate([("staging_jobtechdev_jobs", staged, None)])
+        require_rows("staging_jobtechdev_jobs", wh.written["jobtechdev_jobs"])
     result.set_aside_rows["null_dates"] = staged.where(F.col("published_at").isNull())
     wh.append_companies(
         dims.companies_distinct(staged, "agency_name", wh.companies(), rank_col="file_year"))
@@ -118,7 +118,7 @@ def load_github(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) -> L
     result.set_aside_rows["null_ids"] = pages.github_postings(kept).where(F.col("id").isNull())
     staged = wh.replace_staging(pages.github_stage(kept), "github_jobs")
     if gates:
-        _gate([("staging_github_jobs", staged, None)])
+        require_rows("staging_github_jobs", wh.written["github_jobs"])
     wh.append_companies(
         dims.companies_representative(staged, "company", wh.companies(), url_col="company_url"))
     append_new_facts(wh, prov.github_fact_rows(staged), result)
@@ -135,7 +135,7 @@ def load_landing(wh: Warehouse, landed_pages: DataFrame, gates: bool = True) ->
     result.set_aside_rows["null_ids"] = pages.landing_postings(kept).where(F.col("id").isNull())
     staged = wh.replace_staging(pages.landing_stage(kept), "landing_jobs")
     if gates:
-        _gate([("staging_landing_jobs", staged, None)])
+        require_rows("staging_landing_jobs", wh.written["landing_jobs"])
     wh.append_tags(dims.tags_unnested(staged, wh.tags()))
     append_new_facts(wh, prov.landing_fact_rows(staged), result)
     if gates:
@@ -150,7 +150,7 @@ def load_stackoverflow(wh: Warehouse, landed_feeds: DataFrame, gates: bool = Tru
     result.set_aside_rows["null_ids"] = feeds.feed_items(landed_feeds).where(F.col("id").isNull())
     staged = wh.replace_staging(feeds.rss_stage(landed_feeds), "stackoverflow_jobs")
     if gates:
-        _gate([("staging_stackoverflow_jobs", staged, None)])
+        require_rows("staging_stackoverflow_jobs", wh.written["stackoverflow_jobs"])
     fact_rows = prov.feed_fact_rows(staged)
     # Companies are named after the item with the greatest guid in binary order.
     wh.append_companies(

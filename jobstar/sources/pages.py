@@ -24,15 +24,19 @@ GITHUB_RUN = ["search", "run_date"]
 LANDING_RUN = ["market", "run_date"]
 
 
-def page_cutoff(pages: DataFrame, run_cols: list[str], page_col: str, cap: int) -> DataFrame:
+def page_cutoff(pages: DataFrame, run_cols: list[str], page_col: str, cap: int, ended: DataFrame | None = None) -> DataFrame:
     """Keep pages before the first empty page of their run and within the cap.
 
     Adds ``items``, the number of postings on the page.  The first empty page of each run
-    is a small table of its own, so page bodies don't move.
+    is a small table of its own, so page bodies don't move.  ``ended`` has the run and number
+    of empty pages that landed before, where ``pages`` are not all pages of their runs.
     """
     counted = pages.withColumn("items", F.json_array_length("body")).where(F.col(page_col) <= cap)
     runs = [F.col(c).alias(f"_run{i}") for i, c in enumerate(run_cols)]
-    ends = counted.where(F.col("items") == 0).groupBy(*runs).agg(F.min(page_col).alias("_first_empty"))
+    empty = counted.where(F.col("items") == 0).select(*run_cols, page_col)
+    if ended is not None:
+        empty = empty.unionByName(ended)
+    ends = empty.groupBy(*runs).agg(F.min(page_col).alias("_first_empty"))
     same_run = [F.col(c).eqNullSafe(F.col(f"_run{i}")) for i, c in enumerate(run_cols)]
     return (counted.join(ends, same_run, "left").drop(*[f"_run{i}" for i in range(len(run_cols))])
             .where(F.col("_first_empty").isNull() | (F.col(page_col) < F.col("_first_empty")))

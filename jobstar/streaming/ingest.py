@@ -6,9 +6,8 @@ warehouse itself is the state: a repeated posting is dropped by the anti-join
 against stored ids, so replays after a failure and restarts from the checkpoint
 add nothing twice, and a posting is accepted however late it lands (no watermark).
 
-Page cut-offs need a run's earlier pages, so every batch's pages are also kept in
-a raw page table, and the cut-off of the runs a batch touches is computed over all
-of their landed pages.
+Of a run's earlier pages, the cut-off needs only the first empty one.  So each batch adds
+the numbers of its empty pages to a small table, and no page is read twice.
 """
 
 from __future__ import annotations
@@ -33,38 +32,33 @@ LANDING_PAGES = "landing_pages"
 RSS_FEEDS = "rss_feeds"
 
 
-def _raw_path(wh: Warehouse, source: str) -> str:
-    return f"{wh.root}/raw/{source}"
+#: For each paged source, the columns that name a run, the page number and the greatest page that a run reads.
+PAGED = {
+    GITHUB_PAGES: (pages.GITHUB_RUN, "page", pages.GITHUB_PAGE_CAP),
+    LANDING_PAGES: (pages.LANDING_RUN, "page_offset", pages.LANDING_OFFSET_CAP),
+}
 
 
-def _stored_raw(wh: Warehouse, source: str, schema) -> DataFrame:
-    path = _raw_path(wh, source)
-    if path_exists(wh.spark, path):
-        return wh.spark.read.schema(schema).parquet(path)
-    return wh.spark.createDataFrame([], schema)
+def _kept_pages(wh: Warehouse, source: str, batch: DataFrame) -> DataFrame:
+    """Pages of this batch that stand before the first empty page of their run, also if that landed earlier."""
+    run_cols, page_col, cap = PAGED[source]
+    path = f"{wh.root}/run_ends/{source}"
+    ends = batch.select(*run_cols, page_col).where(F.json_array_length(batch["body"]) == 0)
+    known = wh.spark.read.schema(ends.schema).parquet(path) if path_exists(wh.spark, path) else None
+    kept = pages.page_cutoff(batch.dropDuplicates(["fetch_id"]), run_cols, page_col, cap, known)
+    # Staged before the new ends are added; a batch that runs again adds the same ends again.
+    kept = wh.stage(kept, f"kept_{source}")
+    if not ends.isEmpty():
+        ends.coalesce(1).write.mode("append").parquet(path)
+    return kept
 
 
-def _kept_new_pages(wh: Warehouse, source: str, batch: DataFrame, run_cols, page_col, cap) -> DataFrame:
-    """Pages of this batch kept by the cut-off over all landed pages of their runs."""
-    stored = _stored_raw(wh, source, batch.schema)
-    runs = batch.select(*run_cols).distinct()
-    history = stored.join(runs, run_cols, "left_semi").unionByName(batch).dropDuplicates(["fetch_id"])
-    kept = pages.page_cutoff(history, run_cols, page_col, cap)
-    return kept.join(batch.select("fetch_id"), "fetch_id", "left_semi")
-
-
-def _remember(wh: Warehouse, source: str, batch: DataFrame) -> None:
-    batch.write.mode("append").parquet(_raw_path(wh, source))
-
-
-def _postings_batch(wh: Warehouse, source: str, batch: DataFrame):
-    """Staged postings of one landed batch (NULL when nothing is staged)."""
+def _postings_batch(wh: Warehouse, source: str, batch: DataFrame) -> DataFrame:
+    """Staged postings of one landed batch."""
     if source == GITHUB_PAGES:
-        kept = _kept_new_pages(wh, source, batch, pages.GITHUB_RUN, "page", pages.GITHUB_PAGE_CAP)
-        return pages.github_stage(kept)
+        return pages.github_stage(_kept_pages(wh, source, batch))
     if source == LANDING_PAGES:
-        kept = _kept_new_pages(wh, source, batch, pages.LANDING_RUN, "page_offset", pages.LANDING_OFFSET_CAP)
-        return pages.landing_stage(kept)
+        return pages.landing_stage(_kept_pages(wh, source, batch))
     return feeds.rss_stage(batch)
 
 
@@ -84,7 +78,6 @@ def load_batch(wh: Warehouse, source: str, batch: DataFrame, note: Callable[...,
         if batch.isEmpty():
             return None
         staged = wh.stage(_postings_batch(wh, source, batch), f"stream_{source}")
-        _remember(wh, source, batch)
         if staged.isEmpty():
             return None
         result = loads.LoadResult(rows=None)
@@ -261,7 +254,6 @@ def start_counts(spark: SparkSession, counter: PostingCounter, wh: Warehouse, la
             if batch_df.isEmpty():
                 return
             staged = _postings_batch(wh, source, batch_df)
-            _remember(wh, source, batch_df)
             if source == GITHUB_PAGES:
                 rows = prov.github_fact_rows(staged)
             elif source == LANDING_PAGES:

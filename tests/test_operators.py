@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from jobstar.operators.warehouse import Warehouse
 from jobstar.operators import dimensions as dims
 from jobstar.operators import keys
 from jobstar.operators.ids import dense_sequence
@@ -94,3 +95,11 @@ def test_constraint_audit(spark):
     assert got[("job_vacancies", "location", "over_width")] == 1
     assert got[("tags", "tag", "duplicate_key")] == 2 and got[("tags", "tag", "null_required")] == 1
     assert got[("companies", "id", "duplicate_key")] == 0
+
+
+def test_rows_are_counted_while_written(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    some = spark.range(7).repartition(3)
+    none = spark.range(0)
+    for rows, n in ((some, 7), (none, 0), (some.where("false"), 0), (some.join(some, "id", "left_anti"), 0), (some.join(none, "id"), 0)):
+        assert wh.stage(rows, "batch").count() == n == wh.written["batch"]

@@ -8,6 +8,7 @@ from jobstar.operators.warehouse import Warehouse
 from jobstar.schemas import COMPANY_SCHEMA, FACT_SCHEMA, TAG_SCHEMA
 from jobstar.session import path_exists
 from jobstar.sources import csv_records, html, jsonlines
+from jobstar.streaming import ingest
 from jobstar.streaming.ingest import PostingCounter, SearchRefresher
 from jobstar.streaming.snapshots import LatestSnapshots
 
@@ -85,3 +86,17 @@ def test_html_corpus_paths_are_decoded(spark, tmp_path):
     folder.mkdir()
     (folder / "7.html").write_text("<p>")
     assert tuple(html.read_html_corpus(spark, str(tmp_path)).first()) == ("a b+c", 7, "<p>")
+
+
+def test_an_empty_page_ends_its_run_in_later_batches(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    batch = lambda *rows: spark.createDataFrame([(fetch, search, day, page, body) for fetch, search, page, body in rows],
+                                                "fetch_id long, search string, run_date date, page int, body string")
+    one = '[{"id": "x"}]'
+    batches = [batch((1, "a", 1, one), (2, "a", 3, "[]"), (3, "b", 1, one)), batch((4, "a", 2, one), (5, "a", 4, one), (6, "b", 4, one)),
+               batch((7, "b", 2, "[]"), (8, "b", 3, one))]
+    kept = []
+    for rows in [*batches, batches[-1]]:  # the last one runs again
+        wh = Warehouse(spark, str(tmp_path))  # as after a restart
+        kept.append(sorted(r["fetch_id"] for r in ingest._kept_pages(wh, ingest.GITHUB_PAGES, rows).collect()))
+    assert kept == [[1, 3], [4, 6], [], []]
