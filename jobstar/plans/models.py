@@ -7,7 +7,7 @@ and the solvers are deterministic, so the same input gives the same output.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobstar.functions.text import skills_of
 from jobstar.operators.keys import first_per_key
+from jobstar.session import work_dir
 
 # Tokens are hashed to this many features, so no vocabulary is gathered.
 FEATURES = 1 << 18
@@ -81,8 +82,11 @@ def relocation_classifier(vacancies: DataFrame, staged: DataFrame, seed: int = 7
         LogisticRegression(featuresCol="features", labelCol="_label", maxIter=200, regParam=0.05),
     ])
     train = data.where("_train").withColumn("_label", F.col("label").cast("double"))
-    model = pipe.fit(train)
-    scored = model.transform(data.where("not _train"))
+    # A fitted classifier holds a training summary, and that holds the session, which can't be
+    # sent to tasks once it has observed a DataFrame.  A saved model comes back without it.
+    saved = work_dir(data.sparkSession, "relocation-model")
+    pipe.fit(train).save(saved)
+    scored = PipelineModel.load(saved).transform(data.where("not _train"))
     return scored.select("id", "label", vector_to_array("probability")[1].alias("score"))
 
 
