@@ -41,7 +41,9 @@ class LatestSnapshots:
             schema = "doc_key string, snapshot_id bigint, fetched_at timestamp_ntz, html string, bucket int"
             current = self.spark.read.schema(schema).parquet(self.path).join(touched, "bucket", "left_semi")
             kept = current.join(changed.select("doc_key"), "doc_key", "left_anti").select(*LATEST_COLUMNS, "bucket")
-            merged = kept.unionByName(changed.select(*LATEST_COLUMNS, "bucket")).cache()
+            # Each bucket goes to one task, unless it is large; otherwise every task would write a
+            # file to every bucket, and later batches would need a task for each few of them.
+            merged = kept.unionByName(changed.select(*LATEST_COLUMNS, "bucket")).hint("rebalance", "bucket").cache()
             merged.count()
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
             merged.unpersist()

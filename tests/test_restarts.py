@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobstar.operators.warehouse import Warehouse
 from jobstar.schemas import COMPANY_SCHEMA, FACT_SCHEMA, TAG_SCHEMA
@@ -39,6 +40,17 @@ def test_latest_snapshots_are_kept_by_a_new_object(spark, tmp_path):
     assert LatestSnapshots(spark, str(tmp_path / "t"), 4).table().count() == 1
 
 
+def test_latest_snapshots_write_one_file_for_each_bucket(spark, tmp_path):
+    table = LatestSnapshots(spark, str(tmp_path / "t"), 4)
+    for day in ("2024-01-01", "2024-01-02"):
+        rows = spark.range(200).repartition(8).select(
+            F.col("id").cast("string").alias("doc_key"), F.col("id").alias("snapshot_id"),
+            F.lit(day).cast("timestamp_ntz").alias("fetched_at"), F.lit("<p>").alias("html"))
+        table.upsert(rows, 0)
+        assert len(list((tmp_path / "t").glob("bucket=*/*.parquet"))) == 4
+    assert table.table().count() == 200
+
+
 def test_a_reopened_layered_warehouse_knows_its_own_rows(spark, tmp_path):
     base = fact(spark, ("a", 0)), spark.createDataFrame([], COMPANY_SCHEMA), spark.createDataFrame([], TAG_SCHEMA)
     for _ in range(2):
