@@ -38,7 +38,7 @@ def page_cutoff(pages: DataFrame, run_cols: list[str], page_col: str, cap: int,
         empty = empty.unionByName(ended)
     ends = empty.groupBy(*runs).agg(F.min(page_col).alias("_first_empty"))
     same_run = [F.col(c).eqNullSafe(F.col(f"_run{i}")) for i, c in enumerate(run_cols)]
-    return (counted.join(ends, same_run, "left").drop(*[f"_run{i}" for i in range(len(run_cols))])
+    return (counted.join(F.broadcast(ends), same_run, "left").drop(*[f"_run{i}" for i in range(len(run_cols))])
             .where(F.col("_first_empty").isNull() | (F.col(page_col) < F.col("_first_empty")))
             .where(F.col("items") > 0)
             .drop("_first_empty"))
@@ -58,6 +58,7 @@ def github_postings(pages: DataFrame) -> DataFrame:
 def github_stage(kept_pages: DataFrame, scrub: bool = True) -> DataFrame:
     """11-column staging, one row per (search, run_date, id), first by (page, position).
 
+    All rows of a posting stand in one partition, so loads that keep one of them move few rows.
     ``created_at`` is parsed from the ctime form; titles and descriptions have code
     points at or above U+0800 replaced unless ``scrub`` is False.
     """
@@ -70,7 +71,7 @@ def github_stage(kept_pages: DataFrame, scrub: bool = True) -> DataFrame:
         "company", "company_url", "location", title.alias("title"), desc.alias("description"),
         "how_to_apply", "company_logo",
     )
-    return first_per_key(staged.where(F.col("id").isNotNull()), ["search", "run_date", "id"], ["page", "position"])
+    return first_per_key(staged.where(F.col("id").isNotNull()).repartition("id"), ["search", "run_date", "id"], ["page", "position"])
 
 
 def landing_postings(pages: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def landing_stage(kept_pages: DataFrame) -> DataFrame:
         "type", _flag(F.col("remote")).alias("remote"), tags_join(F.col("tags")).alias("tags"), "url",
         "gross_salary_low", "gross_salary_high",
     )
-    return first_per_key(staged.where(F.col("id").isNotNull()), ["market", "run_date", "id"], ["page_offset", "position"])
+    return first_per_key(staged.where(F.col("id").isNotNull()).repartition("id"), ["market", "run_date", "id"], ["page_offset", "position"])
 
 
 def kept_github_pages(pages: DataFrame, cap: int = GITHUB_PAGE_CAP) -> DataFrame:

@@ -45,9 +45,12 @@ def _kept_pages(wh: Warehouse, source: str, batch: DataFrame) -> DataFrame:
     path = f"{wh.root}/run_ends/{source}"
     ends = batch.select(*run_cols, page_col).where(F.json_array_length(batch["body"]) == 0)
     known = wh.spark.read.schema(ends.schema).parquet(path) if path_exists(wh.spark, path) else None
-    kept = pages.page_cutoff(batch.dropDuplicates(["fetch_id"]), run_cols, page_col, cap, known)
-    # Staged before the new ends are added; a batch that runs again adds the same ends again.
-    kept = wh.stage(kept, f"kept_{source}")
+    # Page bodies only move if a page came twice.
+    repeated = batch.groupBy("fetch_id").count().where("count > 1")
+    once = batch if repeated.isEmpty() else batch.dropDuplicates(["fetch_id"])
+    kept = pages.page_cutoff(once, run_cols, page_col, cap, known)
+    # The batch's own ends count either way, so it doesn't matter that they are added before
+    # the pages are read, or again by a batch that runs again.
     if not ends.isEmpty():
         ends.coalesce(1).write.mode("append").parquet(path)
     return kept
@@ -74,10 +77,12 @@ def load_batch(wh: Warehouse, source: str, batch: DataFrame, note: Callable[...,
         wh.append_companies(new)
 
     batch = batch.persist()
+    staged = None
     try:
         if batch.isEmpty():
             return None
-        staged = wh.stage(_postings_batch(wh, source, batch), f"stream_{source}")
+        # Kept by the executors, dealt out by posting, so choosing one row for each posting moves few rows.
+        staged = _postings_batch(wh, source, batch).persist()
         if staged.isEmpty():
             return None
         result = loads.LoadResult(rows=None)
@@ -94,6 +99,8 @@ def load_batch(wh: Warehouse, source: str, batch: DataFrame, note: Callable[...,
         return loads.append_new_facts(wh, rows, result,
                                       before_append=None if note is None else lambda new: note(postings=new))
     finally:
+        if staged is not None:
+            staged.unpersist()
         batch.unpersist()
 
 

@@ -112,3 +112,18 @@ def test_an_empty_page_ends_its_run_in_later_batches(spark, tmp_path):
         wh = Warehouse(spark, str(tmp_path))  # as after a restart
         kept.append(sorted(r["fetch_id"] for r in ingest._kept_pages(wh, ingest.GITHUB_PAGES, rows).collect()))
     assert kept == [[1, 3], [4, 6], [], []]
+
+
+def test_page_bodies_are_neither_written_again_nor_shuffled(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", DAY.date(), 1, '[{"id": "x"}]'), (2, "a", DAY.date(), 2, "[]")],
+                                 "fetch_id long, search string, run_date date, page int, body string")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as for tables that are too large to be broadcast
+    try:
+        kept = ingest._kept_pages(Warehouse(spark, str(tmp_path)), ingest.GITHUB_PAGES, rows)
+        assert [r["fetch_id"] for r in kept.collect()] == [1]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert not (tmp_path / "_batches").exists()
